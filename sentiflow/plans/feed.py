@@ -6,6 +6,8 @@ them, so that re-deliveries and edits count once, in their latest form.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ from sentiflow.plans.sql import (
     label_sql,
     query_word_sql,
 )
+from sentiflow.sources.files import count_file_line, write_count_file, write_table
 from sentiflow.sources.tables import LOOKUP_REQUESTS, TWEET_FEED, read_table
+from sentiflow.sources.workspace import fresh_output_dir
 
 
 def feed_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +85,20 @@ def feed_polarity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share(feed_pivot_polarity(spark, tables_dir)).select(*POLARITY_COLUMNS)
 
 
+def feed_to_count_file(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The feed's counts as headerless ``sentiment,word,count`` lines.
+
+    The lines are written in report order to ``<output_dir>/word_counts``, in
+    the same form the counting job writes, so the polarity step reads them.
+    """
+    out = output_dir or fresh_output_dir(spark, "feed_to_count_file")
+    ranked_path = os.path.join(out, "ranked")
+    write_table(feed_report_order(spark, tables_dir), ranked_path)
+    ranked = spark.read.parquet(ranked_path)
+    write_count_file(ranked, os.path.join(out, "word_counts"))
+    return ranked.select("position", count_file_line().alias("line"))
+
+
 def label_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each raw label spelling occurs and what it normalises to."""
     feed = read_table(spark, tables_dir, TWEET_FEED)
@@ -217,6 +235,10 @@ SELECT sentiment, word, word_count,
 FROM ({FEED_WORD_COUNTS_SQL})
 """
 
+FEED_TO_COUNT_FILE_SQL = f"""
+SELECT position, sentiment || ',' || word || ',' || CAST(word_count AS VARCHAR) AS line FROM ({FEED_REPORT_ORDER_SQL})
+"""
+
 PIVOT_POLARITY_SQL = f"""
 SELECT word,
   CAST(sum(CASE WHEN lower(sentiment) = 'positive' THEN word_count ELSE 0 END) AS BIGINT) AS positive_count,
