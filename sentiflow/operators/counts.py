@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import STOP_WORDS, java_trim, word_array
+from sentiflow.sources.workspace import materialize
 
 REPORT_PREVIEW_ROWS = 20
 
@@ -59,21 +60,22 @@ def with_position(df: DataFrame, order: list[Column], out: str = "position") ->
     """Add the 1-based rank of each row under a strict total ``order``.
 
     A window without partitions would pull every row into one task. Instead
-    the rows are range-partitioned and sorted, each partition counts its
-    rows, and a row's position is the rows of all earlier partitions plus its
-    index within its own. Only one row per partition reaches the small
-    offsets table, which is broadcast back.
+    the rows are range-partitioned and sorted, and each row records its
+    partition and its index within it. That sorted table is written once
+    below the session's checkpoint folder, so partition ids are fixed; a
+    row's position is then the rows of all earlier partitions plus its
+    index. Only one row per partition reaches the small offsets table, which
+    is broadcast back.
     """
-    sorted_rows = df.sort(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row_id"),
+    sorted_rows = materialize(
+        df.sort(*order).select(
+            "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row_id")
+        ),
+        "ranked",
     )
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, subset=["_before"])
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
     local_index = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
         sorted_rows.join(F.broadcast(offsets), "_part")

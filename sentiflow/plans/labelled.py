@@ -55,9 +55,7 @@ def sentiment_word_counts(spark: SparkSession, tables_dir: str, output_dir: str
     ``<output_dir>/preview``; returns the full ranked table.
     """
     out = output_dir or fresh_output_dir(spark, "sentiment_word_counts")
-    table_path = os.path.join(out, "table")
-    write_table(labelled_word_counts(_labelled_lines(spark, tables_dir)), table_path)
-    ranked = spark.read.parquet(table_path)
+    ranked = labelled_word_counts(_labelled_lines(spark, tables_dir))
     write_count_file(ranked, os.path.join(out, "word_counts"))
     write_table(ranked.filter(F.col("position") <= C.REPORT_PREVIEW_ROWS), os.path.join(out, "preview"))
     return ranked

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder name for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "sentiflow", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as parquet below the checkpoint root and read it back.
+
+    This cuts the lineage in one pass (a reliable ``checkpoint()`` computes
+    its input twice unless it is cached): later steps, retries and lost
+    executors start from the written files, and values such as partition
+    ids computed before the write stay fixed.
+    """
+    path = fresh_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
