@@ -53,6 +53,15 @@ def content_words_sql(expr: str) -> str:
     return f"list_filter({words_sql(expr)}, lambda x: x NOT IN ({STOP_WORDS_SQL}))"
 
 
+# Earliest delivery of each post (any one of exact copies).
+FIRST_DELIVERIES_SQL = """
+SELECT tweet_id, group_id, topic_name, sentiment, text, posted_at, ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at ASC) AS rn
+  FROM tweet_feed
+) WHERE rn = 1
+"""
+
 # Every word occurrence of the current posts, 0-based position, stop words kept.
 POST_TOKENS_SQL = f"""
 SELECT tweet_id, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS position, unnest(w) AS word
