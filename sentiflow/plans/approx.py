@@ -35,7 +35,9 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = DIS
 
 def approx_distinct_groups_per_topic(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_GROUPS_RSD) -> DataFrame:
     """Estimated distinct reworded-post groups per normalised topic."""
-    posts = feed_current_posts(spark, tables_dir).withColumn("topic", FD.normalised_topic("topic_name"))
+    posts = feed_current_posts(spark, tables_dir, ("topic_name", "group_id")).withColumn(
+        "topic", FD.normalised_topic("topic_name")
+    )
     return posts.groupBy("topic").agg(F.approx_count_distinct("group_id", rsd).cast("long").alias("est_groups"))
 
 

@@ -115,7 +115,9 @@ def logistic_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataF
     post: ``tweet_id, sentiment`` (normalised, null kept), ``p_positive`` and
     ``predicted``."""
     model = fit_logistic(polar_current_posts(spark, tables_dir))
-    posts = FD.with_label(feed_current_posts(spark, tables_dir)).withColumn("sentiment", F.col("label"))
+    posts = FD.with_label(feed_current_posts(spark, tables_dir, ("sentiment", "text"))).withColumn(
+        "sentiment", F.col("label")
+    )
     return logistic_scores(model, posts.drop("label"))
 
 

@@ -31,13 +31,26 @@ from sentiflow.sources.tables import LOOKUP_REQUESTS, TWEET_FEED, read_table
 from sentiflow.sources.workspace import fresh_output_dir
 
 
-def feed_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest delivery of each post; all columns copied unchanged."""
-    return FD.current_posts(read_table(spark, tables_dir, TWEET_FEED))
+def feed_current_posts(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The latest delivery of each post, columns copied unchanged.
+
+    ``columns`` names the columns a job needs besides ``tweet_id``: the
+    latest row is picked as one struct, which the optimizer cannot prune,
+    so narrowing it here keeps the parquet scan to those columns.
+    """
+    feed = read_table(spark, tables_dir, TWEET_FEED)
+    if columns is not None:
+        wanted = dict.fromkeys(c for c in columns if c not in ("tweet_id", "ingested_at"))
+        feed = feed.select("tweet_id", "ingested_at", *wanted)
+    return FD.current_posts(feed)
 
 
-def polar_current_posts(spark: SparkSession, tables_dir: str, spelled: bool = False) -> DataFrame:
-    return FD.polar_posts(feed_current_posts(spark, tables_dir), spelled=spelled)
+def polar_current_posts(
+    spark: SparkSession, tables_dir: str, spelled: bool = False, columns: tuple[str, ...] = ("sentiment", "text")
+) -> DataFrame:
+    """Current posts with a polar label, ``sentiment`` normalised (or only
+    trimmed when ``spelled``)."""
+    return FD.polar_posts(feed_current_posts(spark, tables_dir, ("sentiment", *columns)), spelled=spelled)
 
 
 def polar_post_words(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("sentiment",)) -> DataFrame:
@@ -56,7 +69,7 @@ def keep_polar_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word occurrence of each current post with its 0-based position."""
-    return FD.post_tokens(feed_current_posts(spark, tables_dir)).select("tweet_id", "position", "word")
+    return FD.post_tokens(feed_current_posts(spark, tables_dir, ("text",))).select("tweet_id", "position", "word")
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +149,7 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def group_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of reworded posts whose current posts disagree on the label."""
-    posts = FD.with_label(feed_current_posts(spark, tables_dir))
+    posts = FD.with_label(feed_current_posts(spark, tables_dir, ("group_id", "sentiment")))
     per_label = posts.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("_n"))
     groups = per_label.groupBy("group_id").agg(
         F.sum("_n").cast("long").alias("n_posts"),
@@ -169,7 +182,7 @@ def post_word_lengths(posts: DataFrame) -> DataFrame:
 
 def post_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised label: posts, words, mean and maximum length, empties."""
-    posts = post_word_lengths(FD.with_label(feed_current_posts(spark, tables_dir)))
+    posts = post_word_lengths(FD.with_label(feed_current_posts(spark, tables_dir, ("sentiment", "text"))))
     return posts.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.sum("n_words").cast("long").alias("total_words"),

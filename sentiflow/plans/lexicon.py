@@ -46,7 +46,7 @@ def score_posts(posts: DataFrame, polarity: DataFrame) -> DataFrame:
 def tweet_polarity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current post scored by the positive share of its words in the
     count files, with a lexicon label."""
-    return score_posts(feed_current_posts(spark, tables_dir), files_word_polarity(spark, tables_dir))
+    return score_posts(feed_current_posts(spark, tables_dir, ("text",)), files_word_polarity(spark, tables_dir))
 
 
 def lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

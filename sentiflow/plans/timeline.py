@@ -19,7 +19,7 @@ LATE_AFTER_SECONDS = 3600
 
 
 def _dated_polar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = polar_current_posts(spark, tables_dir).filter(F.col("posted_at").isNotNull())
+    posts = polar_current_posts(spark, tables_dir, columns=("posted_at", "text")).filter(F.col("posted_at").isNotNull())
     posts = posts.withColumn("day", FD.utc_day("posted_at"))
     return FD.post_words(posts, keep=("tweet_id", "day", "sentiment"))
 
@@ -31,7 +31,9 @@ def daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sentiment_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current posts per UTC posting day and normalised label."""
-    posts = FD.with_label(feed_current_posts(spark, tables_dir)).filter(F.col("posted_at").isNotNull())
+    posts = FD.with_label(feed_current_posts(spark, tables_dir, ("posted_at", "sentiment"))).filter(
+        F.col("posted_at").isNotNull()
+    )
     return posts.groupBy(FD.utc_day("posted_at").alias("day"), "label").agg(F.count(F.lit(1)).alias("n_posts"))
 
 

@@ -19,7 +19,9 @@ from sentiflow.plans.sql import CURRENT_POSTS_SQL, POLAR_WORDS_SQL, java_trim_sq
 
 def word_counts_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-stop word counts per normalised topic, polar label and word."""
-    posts = polar_current_posts(spark, tables_dir).withColumn("topic", FD.normalised_topic("topic_name"))
+    posts = polar_current_posts(spark, tables_dir, columns=("topic_name", "text")).withColumn(
+        "topic", FD.normalised_topic("topic_name")
+    )
     return C.count_words(FD.post_words(posts, keep=("topic", "sentiment")), keys=("topic", "sentiment", "word"))
 
 
@@ -31,7 +33,9 @@ def top_words_by_topic(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def topic_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, current posts carrying each label; the parts sum to n_posts."""
-    posts = FD.with_label(feed_current_posts(spark, tables_dir)).withColumn("topic", FD.normalised_topic("topic_name"))
+    posts = FD.with_label(feed_current_posts(spark, tables_dir, ("topic_name", "sentiment"))).withColumn(
+        "topic", FD.normalised_topic("topic_name")
+    )
     lab = F.col("label")
     known = ("positive", "negative", "neutral", "irrelevant")
     return posts.groupBy("topic").agg(
