@@ -33,6 +33,15 @@ RECORD_PATTERN = (
 )
 
 
+# The label and its separator at the start of a record, in either form.
+RECORD_PREFIX_PATTERN = (
+    rf"^{TRIM_CLASS}*(?i:positive|negative)(?:{TRIM_CLASS}*,|[\x00-\x08\x0e-\x1f]*[\x09-\x0d ])"
+)
+
+# What surrounds the label inside a record prefix.
+_LABEL_PADDING = "".join(chr(c) for c in range(0x21)) + ","
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -71,6 +80,26 @@ def parse_labelled(df: DataFrame, line: str = "line", keep_line: bool = False) -
     return parsed if keep_line else parsed.drop(line)
 
 
+def counting_records(df: DataFrame, line: str = "line") -> DataFrame:
+    """``sentiment, text`` for counting words, from one anchored match.
+
+    The record prefix (padding, label, then the comma or first white space)
+    is matched once; the label is the prefix without its padding and the
+    text is everything after it, untrimmed. A line whose prefix matches but
+    that ``parse_labelled`` rejects has nothing but padding after the label,
+    hence no words, so the word counts are the same while the full record
+    pattern is not evaluated per line.
+    """
+    prefix = F.regexp_extract(_col(line), RECORD_PREFIX_PATTERN, 0)
+    rest = [c for c in df.columns if c != line]
+    with_prefix = df.select(*rest, _col(line).alias("_line"), prefix.alias("_prefix")).filter(F.col("_prefix") != "")
+    return with_prefix.select(
+        *rest,
+        F.translate("_prefix", _LABEL_PADDING, "").alias("sentiment"),
+        F.col("_line").substr(F.length("_prefix") + 1, F.length("_line")).alias("text"),
+    )
+
+
 def labelled_reject_reason(line: str | Column = "line") -> Column:
     """``blank``, ``header``, ``unparsed`` or null (parsed) for a labelled line."""
     c = _col(line)

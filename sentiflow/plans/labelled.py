@@ -28,8 +28,7 @@ def _labelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(sentiment, word, word_count)`` over labelled lines, labels as spelled."""
-    records = R.parse_labelled(lines.select(line), line)
-    return C.count_words(C.content_words(records))
+    return C.count_words(C.content_words(R.counting_records(lines.select(line), line)))
 
 
 def labelled_word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -79,7 +78,7 @@ def merged_label_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lower-casing happens before the aggregate, so the merge costs nothing.
     """
-    records = R.parse_labelled(_labelled_lines(spark, tables_dir).select("line"))
+    records = R.counting_records(_labelled_lines(spark, tables_dir).select("line"))
     records = records.withColumn("sentiment", F.lower("sentiment"))
     return C.count_words(C.content_words(records))
 

@@ -92,7 +92,7 @@ def stream_word_counts(spark: SparkSession, source_dir: str, out_dir: str, files
     each batch's changed totals are upserted into the persisted table.
     """
     lines = _source(spark, source_dir, LABELLED_LINES_SCHEMA, files_per_batch)
-    counts = C.count_words(C.content_words(R.parse_labelled(lines.select("line"))))
+    counts = C.count_words(C.content_words(R.counting_records(lines.select("line"))))
     table = UpsertTable(spark, os.path.join(out_dir, "table"), ("sentiment", "word"), WORD_COUNTS_SCHEMA)
     _run_foreach_batch(counts, table.upsert, _checkpoint(out_dir))
     return table.read()

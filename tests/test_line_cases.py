@@ -207,8 +207,8 @@ def test_flattened_is_identity_without_quotes(spark):
 def test_trim_helpers(spark):
     from sentiflow.functions.text import java_trim, unicode_strip
 
-    df = spark.createDataFrame([("\x00\t x \x1f",), ("\u3000\xa0y \x1c",)], "s string")
+    df = spark.createDataFrame([("\x00\t x \x1f",), ("\u3000\xa0y\u2028\x1c",)], "s string")
     got = df.select(java_trim("s").alias("j"), unicode_strip("s").alias("u")).collect()
     assert got[0].j == "x" and got[1].u == "y"
-    assert got[1].j == "\u3000\xa0y "
+    assert got[1].j == "\u3000\xa0y\u2028"
     assert F is not None
