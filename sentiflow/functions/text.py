@@ -66,6 +66,12 @@ def is_polar(label: str | Column) -> Column:
     return _col(label).isin(*POLAR_LABELS)
 
 
+def normalize_text(text: str | Column) -> Column:
+    """Lower-cased text with everything but ASCII letters and white space
+    turned into a space; splitting it on white space gives ``word_array``."""
+    return F.regexp_replace(F.lower(_col(text)), r"[^a-z\s]", " ")
+
+
 def word_array(text: str | Column) -> Column:
     """Array of the words of a text: runs of a-z after full lower-casing."""
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0)

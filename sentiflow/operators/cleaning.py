@@ -64,10 +64,21 @@ def flatten_quotes(df: DataFrame, line: str = "line", out: str = "flattened_line
     return df.withColumn(out, flattened(line))
 
 
+def drop_short_lines(df: DataFrame, line: str = "flattened_line", n: int = MIN_FIELDS) -> DataFrame:
+    """Drop lines with fewer than ``n`` comma-separated fields (empty ones count)."""
+    return df.filter(field_count_at_least(line, n))
+
+
+def drop_leading_fields(df: DataFrame, line: str = "flattened_line", out: str = "labelled_line") -> DataFrame:
+    """Keep everything after the second comma: ``group_id`` and
+    ``topic_name`` go, the rest (later commas included) stays as it is."""
+    return df.withColumn(out, after_second_comma(line))
+
+
 def strip_leading_fields(df: DataFrame, line: str = "flattened_line", out: str = "labelled_line") -> DataFrame:
     """Drop lines with fewer than four comma fields, then drop the first two
     fields (``group_id``, ``topic_name``) of the rest; nothing is reordered."""
-    return df.filter(field_count_at_least(line)).withColumn(out, after_second_comma(line))
+    return drop_leading_fields(drop_short_lines(df, line), line, out)
 
 
 def clean_lines(df: DataFrame, line: str = "line", out: str = "cleaned_line") -> DataFrame:

@@ -115,3 +115,8 @@ def top_per_group(
     """
     w = Window.partitionBy(*group).orderBy(F.col(value).desc(), F.col(tie).asc())
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
+
+
+def top_words(counts: DataFrame, k: int = 20, group: tuple[str, ...] = ("sentiment",)) -> DataFrame:
+    """The ``k`` most frequent words of each label, ties by word."""
+    return top_per_group(counts, list(group), k)

@@ -68,6 +68,13 @@ def valid_count_rows(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def normalize_count_keys(df: DataFrame, keys: tuple[str, ...] = ("sentiment", "word")) -> DataFrame:
+    """Strip Unicode white space from the key columns and lower-case them."""
+    for k in keys:
+        df = df.withColumn(k, F.lower(unicode_strip(k)))
+    return df
+
+
 def count_line_quarantine(df: DataFrame, line: str = "line") -> DataFrame:
     """Lines ``valid_count_rows`` rejects, each with its reason."""
     return with_count_fields(df, line).filter(F.col("reason").isNotNull()).drop("_rec")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import cleaning as CL
 from sentiflow.operators.polarity import valid_count_rows, word_polarity
-from sentiflow.plans.labelled import labelled_word_counts
+from sentiflow.plans.feed import shares_sql
+from sentiflow.plans.labelled import labelled_counts_sql, labelled_word_counts
 from sentiflow.sources.files import read_count_file, read_lines, write_count_file, write_lines, write_table
 from sentiflow.sources.tables import EXPORT_LINES, read_table
 from sentiflow.sources.workspace import fresh_output_dir
@@ -154,3 +155,12 @@ SELECT export_file, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL)
   count(*) FILTER (WHERE reason = 'marker') AS n_marker, count(*) FILTER (WHERE reason = 'short') AS n_short
 FROM ({EXPORT_REASON_SQL}) GROUP BY export_file
 """
+
+EXPORT_WORD_COUNTS_SQL = labelled_counts_sql(f"SELECT cleaned_line AS line FROM ({CLEAN_CORPUS_SQL})")
+
+RAW_TO_POLARITY_SQL = shares_sql(f"""
+SELECT word,
+  CAST(sum(CASE WHEN lower(sentiment) = 'positive' THEN word_count ELSE 0 END) AS BIGINT) AS positive_count,
+  CAST(sum(CASE WHEN lower(sentiment) = 'negative' THEN word_count ELSE 0 END) AS BIGINT) AS negative_count
+FROM ({EXPORT_WORD_COUNTS_SQL}) GROUP BY word
+""")

@@ -111,19 +111,29 @@ def labelled_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-RECORDS_SQL = f"""
-SELECT line_id, source_file, line,
+def records_sql(source: str) -> str:
+    """Parsed records of a relation with a ``line`` column."""
+    return f"""
+SELECT *,
   regexp_extract(line, '{R.RECORD_PATTERN}', 1) AS sentiment,
   regexp_extract(line, '{R.RECORD_PATTERN}', 2) || regexp_extract(line, '{R.RECORD_PATTERN}', 3) AS text
-FROM labelled_lines WHERE regexp_matches(line, '{R.RECORD_PATTERN}')
+FROM ({source}) WHERE regexp_matches(line, '{R.RECORD_PATTERN}')
 """
 
-LABELLED_COUNTS_SQL = f"""
+
+def labelled_counts_sql(source: str) -> str:
+    """Word counts per label spelling of a relation with a ``line`` column."""
+    return f"""
 SELECT sentiment, word, count(*) AS word_count FROM (
-  SELECT sentiment, unnest({words_sql('text')}) AS word FROM ({RECORDS_SQL}))
+  SELECT sentiment, unnest({words_sql('text')}) AS word FROM ({records_sql(source)}))
 WHERE word NOT IN ({STOP_WORDS_SQL}) GROUP BY 1, 2
 """
 
+
+RECORDS_SQL = records_sql("SELECT line_id, source_file, line FROM labelled_lines")
+
+LABELLED_COUNTS_SQL = labelled_counts_sql("SELECT line FROM labelled_lines")
+
 DROP_HEADER_LINES_SQL = f"SELECT line_id, line FROM labelled_lines WHERE NOT regexp_matches(line, '{R.HEADER_PATTERN}')"
 
 PARSE_LABELLED_SQL = f"SELECT line_id, sentiment, text FROM ({RECORDS_SQL})"

@@ -52,3 +52,32 @@ def read_count_file(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result or quarantine table as parquet, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)
+
+
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV export files as physical lines (``line``), never CSV-parsed."""
+    return read_lines(spark, path)
+
+
+def read_labelled_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned labelled files, CSV or TXT form alike, as physical lines."""
+    return read_lines(spark, path)
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless count file as typed rows ``sentiment, word, word_count``:
+    each line a CSV record with quotes honoured, malformed records dropped."""
+    from sentiflow.operators.polarity import valid_count_rows
+
+    return valid_count_rows(read_lines(spark, path))
+
+
+def write_cleaned(cleaned: DataFrame, path: str, line: str = "cleaned_line") -> None:
+    """Write cleaned lines unquoted, replacing earlier output."""
+    write_lines(cleaned, path, line)
+
+
+def write_word_counts(ranked: DataFrame, path: str) -> None:
+    """Write ranked counts as headerless ``sentiment,word,count`` lines in
+    position order, replacing earlier output."""
+    write_count_file(ranked, path)

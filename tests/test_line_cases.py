@@ -212,3 +212,28 @@ def test_trim_helpers(spark):
     assert got[0].j == "x" and got[1].u == "y"
     assert got[1].j == "\u3000\xa0y\u2028"
     assert F is not None
+
+
+def test_inventory_helpers(spark, tmp_out):
+    import os
+
+    from sentiflow.functions.text import normalize_text
+    from sentiflow.operators.counts import top_words
+    from sentiflow.sources.files import read_raw_lines, read_word_counts, write_cleaned, write_word_counts
+
+    df = spark.createDataFrame([("Don't STOP, caf\xe9!",)], "t string")
+    assert df.select(normalize_text("t").alias("n")).first().n == "don t stop  caf  "
+    norm = P.normalize_count_keys(spark.createDataFrame([(" POSITIVE\t", "\u3000Best ")], "sentiment string, word string"))
+    assert tuple(norm.first()) == ("positive", "best")
+
+    raw = os.path.join(tmp_out, "raw")
+    spark.createDataFrame([("1,G,Positive,good",), ("2,G,Neutral,x",)], "line string").write.text(raw)
+    cleaned = CL.clean_lines(read_raw_lines(spark, raw))
+    write_cleaned(cleaned, os.path.join(tmp_out, "clean"))
+    assert [r.value for r in spark.read.text(os.path.join(tmp_out, "clean")).collect()] == ["Positive,good"]
+
+    ranked = spark.createDataFrame([("Positive", "good", 2, 1), ("Negative", "bad", 1, 2)], "sentiment string, word string, word_count long, position long")
+    write_word_counts(ranked, os.path.join(tmp_out, "counts"))
+    back = sorted(tuple(r) for r in read_word_counts(spark, os.path.join(tmp_out, "counts")).collect())
+    assert back == [("negative", "bad", 1), ("positive", "good", 2)]
+    assert [r.word for r in top_words(ranked.drop("position"), 1).orderBy("sentiment").collect()] == ["bad", "good"]

@@ -19,6 +19,8 @@ CASES = [
     (exports.clean_corpus, exports.CLEAN_CORPUS_SQL),
     (exports.export_line_rejects, exports.EXPORT_LINE_REJECTS_SQL),
     (exports.export_file_audit, exports.EXPORT_FILE_AUDIT_SQL),
+    (exports.export_word_counts, exports.EXPORT_WORD_COUNTS_SQL),
+    (exports.raw_to_polarity, exports.RAW_TO_POLARITY_SQL),
     (labelled.drop_header_lines, labelled.DROP_HEADER_LINES_SQL),
     (labelled.parse_labelled, labelled.PARSE_LABELLED_SQL),
     (labelled.sentiment_word_counts, labelled.SENTIMENT_WORD_COUNTS_SQL),
