@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sentiflow.operators import polarity as P
 from sentiflow.plans.feed import shares_sql
 from sentiflow.plans.sql import query_word_sql, unicode_strip_sql
-from sentiflow.sources.files import write_table
+from sentiflow.operators.counts import report_order
+from sentiflow.sources.files import write_count_file, write_table
 from sentiflow.sources.tables import COUNT_LINES, LOOKUP_REQUESTS, read_table
 from sentiflow.sources.workspace import fresh_output_dir
 
@@ -61,6 +62,27 @@ def lookup_best(spark: SparkSession, tables_dir: str, word: str = DEFAULT_LOOKUP
     return P.lookup_word(files_word_polarity(spark, tables_dir), word)
 
 
+def count_file_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge every count file into one canonical count file.
+
+    Valid rows of polar labels only, labels and words normalised, repeated
+    ``(sentiment, word)`` rows summed across and within files, zero sums
+    dropped, ranked in report order and written as one headerless count file
+    to ``<output_dir>/word_counts``. Its polarity equals ``word_polarity``
+    over the original files.
+    """
+    out = output_dir or fresh_output_dir(spark, "count_file_merge")
+    rows = P.valid_count_rows(_count_lines(spark, tables_dir)).filter(F.col("sentiment").isin("positive", "negative"))
+    merged = (
+        rows.groupBy("sentiment", "word")
+        .agg(F.sum("word_count").cast("long").alias("word_count"))
+        .filter(F.col("word_count") != 0)
+    )
+    ranked = report_order(merged)
+    write_count_file(ranked, os.path.join(out, "word_counts"), quoted=True)
+    return ranked
+
+
 def count_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per count file: lines, valid and rejected rows, summed polar counts."""
     lines = P.with_count_fields(_count_lines(spark, tables_dir))
@@ -166,3 +188,11 @@ WITH d AS (SELECT {query_word_sql('word')} AS query_word, count(*) AS n_requests
 SELECT d.*, coalesce(s.word IS NOT NULL, false) AS found, s.positive_pct
 FROM d LEFT JOIN ({WORD_POLARITY_SQL}) s ON d.query_word = s.word AND d.query_word <> ''
 """
+
+COUNT_FILE_MERGE_SQL = f"""
+SELECT sentiment, word, word_count,
+  row_number() OVER (ORDER BY CASE sentiment WHEN 'positive' THEN 0 ELSE 1 END, word_count DESC, word COLLATE "C") AS position
+FROM (SELECT sentiment, word, CAST(sum(word_count) AS BIGINT) AS word_count FROM ({VALID_COUNT_ROWS_SQL})
+      WHERE sentiment IN ('positive', 'negative') GROUP BY 1, 2)
+WHERE word_count <> 0
+"""

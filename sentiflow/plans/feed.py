@@ -112,6 +112,31 @@ def feed_to_count_file(spark: SparkSession, tables_dir: str, output_dir: str | N
     return ranked.select("position", count_file_line().alias("line"))
 
 
+def class_adjusted_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, its positive share corrected for class size.
+
+    Raw shares favour the larger class. Here each side's count is divided by
+    that side's total occurrences first: ``adjusted_positive_pct =
+    (pos / N_pos) / (pos / N_pos + neg / N_neg) * 100``, so a word used at the
+    same rate in both classes scores 50. The two class totals are one small
+    aggregate, fetched as two numbers and used as literals.
+    """
+    pivot = feed_pivot_polarity(spark, tables_dir)
+    totals = pivot.agg(F.sum("positive_count").alias("n_pos"), F.sum("negative_count").alias("n_neg")).first()
+    n_pos, n_neg = float(totals["n_pos"] or 0), float(totals["n_neg"] or 0)
+    pos_rate = F.col("positive_count") / F.lit(n_pos) if n_pos else F.lit(0.0)
+    neg_rate = F.col("negative_count") / F.lit(n_neg) if n_neg else F.lit(0.0)
+    total = F.col("positive_count") + F.col("negative_count")
+    return pivot.select(
+        "word",
+        "positive_count",
+        "negative_count",
+        total.alias("total_count"),
+        (F.try_divide(F.col("positive_count").cast("double"), total) * 100).alias("positive_pct"),
+        (F.try_divide(pos_rate, pos_rate + neg_rate) * 100).alias("adjusted_positive_pct"),
+    )
+
+
 def label_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each raw label spelling occurs and what it normalises to."""
     feed = read_table(spark, tables_dir, TWEET_FEED)
@@ -331,3 +356,12 @@ SELECT r.request_id, r.query_word, coalesce(s.word IS NOT NULL, false) AS found,
   s.positive_count, s.negative_count, s.positive_pct, s.negative_pct
 FROM r LEFT JOIN ({POLARITY_SHARE_SQL}) s ON r.query_word = s.word AND r.query_word <> ''
 """
+
+CLASS_ADJUSTED_POLARITY_SQL = f"""
+WITH p AS ({PIVOT_POLARITY_SQL}), t AS (SELECT sum(positive_count) AS np, sum(negative_count) AS nn FROM p)
+SELECT word, positive_count, negative_count, positive_count + negative_count AS total_count,
+  positive_count / (positive_count + negative_count) * 100 AS positive_pct,
+  (coalesce(positive_count / np, 0)) / (coalesce(positive_count / np, 0) + coalesce(negative_count / nn, 0)) * 100
+    AS adjusted_positive_pct
+FROM p, t
+"""

@@ -34,14 +34,26 @@ def write_ordered_lines(df: DataFrame, path: str, line: str = "line", order: str
     df.sort(order).select(F.col(line).cast("string")).write.mode("overwrite").text(path)
 
 
-def count_file_line(sentiment: str = "sentiment", word: str = "word", count: str = "word_count"):
-    """``sentiment,word,count`` with no quoting or padding."""
-    return F.concat_ws(",", F.col(sentiment), F.col(word), F.col(count).cast("string"))
+def csv_field(c):
+    """A field quoted CSV-style (doubled inner quotes) only when it holds a
+    comma, a quote or a line break; other fields are left bare."""
+    col = F.col(c) if isinstance(c, str) else c
+    quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(col.rlike('[,"\r\n]'), quoted).otherwise(col)
 
 
-def write_count_file(ordered_counts: DataFrame, path: str, order: str = "position") -> None:
+def count_file_line(sentiment: str = "sentiment", word: str = "word", count: str = "word_count", quoted: bool = False):
+    """``sentiment,word,count``; with ``quoted``, fields that need it are
+    quoted so any word survives a CSV read, else no quoting or padding."""
+    fields = [F.col(sentiment), F.col(word)]
+    if quoted:
+        fields = [csv_field(f) for f in fields]
+    return F.concat_ws(",", *fields, F.col(count).cast("string"))
+
+
+def write_count_file(ordered_counts: DataFrame, path: str, order: str = "position", quoted: bool = False) -> None:
     """Headerless count lines in report order, replacing earlier output."""
-    write_ordered_lines(ordered_counts.withColumn("line", count_file_line()), path, "line", order)
+    write_ordered_lines(ordered_counts.withColumn("line", count_file_line(quoted=quoted)), path, "line", order)
 
 
 def read_count_file(spark: SparkSession, path: str) -> DataFrame:

@@ -107,3 +107,22 @@ def test_lookup_laws(spark, sf):
             assert r.query_word and r.positive_count + r.negative_count != 0
         else:
             assert r.positive_count is None and r.positive_share is None
+
+
+def test_merged_count_file_keeps_polarity(spark, sf, tmp_out):
+    count_files.count_file_merge(spark, sf, output_dir=tmp_out)
+    merged = spark.read.text(os.path.join(tmp_out, "word_counts")).withColumnRenamed("value", "line")
+    assert _rows(P.word_polarity(P.valid_count_rows(merged))) == _rows(count_files.files_word_polarity(spark, sf))
+
+
+def test_adjusted_share_is_fifty_for_equal_rates(spark):
+    from sentiflow.plans import feed as FP
+
+    pivot = spark.createDataFrame([("a", 2, 1), ("b", 4, 2), ("c", 0, 0)], "word string, positive_count long, negative_count long")
+    original = FP.feed_pivot_polarity
+    FP.feed_pivot_polarity = lambda spark, tables_dir: pivot
+    try:
+        got = {r.word: r.adjusted_positive_pct for r in FP.class_adjusted_polarity(spark, "unused").collect()}
+    finally:
+        FP.feed_pivot_polarity = original
+    assert abs(got["a"] - 50) < 1e-9 and abs(got["b"] - 50) < 1e-9 and got["c"] is None

@@ -36,6 +36,7 @@ CASES = [
     (count_files.lookup_best, count_files.LOOKUP_BEST_SQL),
     (count_files.count_file_audit, count_files.COUNT_FILE_AUDIT_SQL),
     (count_files.lookup_demand, count_files.LOOKUP_DEMAND_SQL),
+    (count_files.count_file_merge, count_files.COUNT_FILE_MERGE_SQL),
     (feed.current_posts, feed.CURRENT_POSTS_REFERENCE_SQL),
     (feed.keep_polar_posts, feed.KEEP_POLAR_POSTS_SQL),
     (feed.tokenize_posts, feed.TOKENIZE_POSTS_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (feed.feed_word_counts, feed.FEED_WORD_COUNTS_SQL),
     (feed.feed_report_order, feed.FEED_REPORT_ORDER_SQL),
     (feed.feed_to_count_file, feed.FEED_TO_COUNT_FILE_SQL),
+    (feed.class_adjusted_polarity, feed.CLASS_ADJUSTED_POLARITY_SQL),
     (feed.feed_pivot_polarity, feed.PIVOT_POLARITY_SQL),
     (feed.feed_polarity_share, feed.POLARITY_SHARE_SQL),
     (feed.label_spelling_report, feed.LABEL_SPELLING_REPORT_SQL),
