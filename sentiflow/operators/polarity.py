@@ -98,8 +98,8 @@ def pivot_polarity(counts: DataFrame, sentiment: str = "sentiment", word: str =
     )
 
 
-def polarity_share(pivot: DataFrame) -> DataFrame:
-    """Add totals and shares; words with a zero total are dropped.
+def with_shares(pivot: DataFrame) -> DataFrame:
+    """Add totals and shares to per-word counts; a zero total gets null shares.
 
     Shares are raw (not adjusted for class size): count / total * 100, the
     division done first, and rendered with two decimals half-to-even.
@@ -109,7 +109,6 @@ def polarity_share(pivot: DataFrame) -> DataFrame:
     neg = F.try_divide(F.col("negative_count").cast("double"), F.col("total_count")) * 100
     return (
         pivot.withColumn("total_count", total)
-        .filter(F.col("total_count") != 0)
         .withColumn("positive_pct", pos)
         .withColumn("negative_pct", neg)
         .withColumn("positive_share", two_decimals("positive_pct"))
@@ -117,6 +116,11 @@ def polarity_share(pivot: DataFrame) -> DataFrame:
     )
 
 
+def polarity_share(pivot: DataFrame) -> DataFrame:
+    """Totals and shares per word; words with a zero total are dropped."""
+    return with_shares(pivot.filter((F.col("positive_count") + F.col("negative_count")) != 0))
+
+
 def word_polarity(count_rows: DataFrame) -> DataFrame:
     """Valid count rows to the polarity table (pivot, then shares)."""
     return polarity_share(pivot_polarity(count_rows)).select(*POLARITY_COLUMNS)

@@ -37,7 +37,10 @@ FEED_SCHEMA = (
     "posted_at timestamp, ingested_at timestamp"
 )
 WORD_COUNTS_SCHEMA = "sentiment string, word string, word_count bigint"
-PIVOT_SCHEMA = "word string, positive_count bigint, negative_count bigint"
+POLARITY_SCHEMA = (
+    "word string, positive_count bigint, negative_count bigint, total_count bigint, positive_pct double, "
+    "negative_pct double, positive_share string, negative_share string"
+)
 
 LATENESS = "2 hours"
 LATENESS_SECONDS = 2 * 3600
@@ -241,14 +244,16 @@ def stream_trending_words(
 def stream_polarity_upsert(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Per-word polarity kept up to date as count files arrive.
 
-    Running per-word sums (zero totals included, as a later file may change
-    them) are upserted per batch; shares are computed from the sums.
+    The running per-word sums live in the state store; each batch upserts
+    the changed words' full polarity rows, shares recomputed from the sums,
+    into the persisted table. Words whose total is zero stay in the table
+    (a later file may change them) and are left out of the result.
     """
     lines = _source(spark, source_dir, COUNT_LINES_SCHEMA, files_per_batch)
-    pivot = P.pivot_polarity(P.valid_count_rows(lines.select("line")))
-    table = UpsertTable(spark, os.path.join(out_dir, "pivot"), ("word",), PIVOT_SCHEMA)
-    _run_foreach_batch(pivot, table.upsert, _checkpoint(out_dir))
-    return P.polarity_share(table.read()).select(*P.POLARITY_COLUMNS)
+    polarity = P.with_shares(P.pivot_polarity(P.valid_count_rows(lines.select("line"))))
+    table = UpsertTable(spark, os.path.join(out_dir, "polarity"), ("word",), POLARITY_SCHEMA)
+    _run_foreach_batch(polarity, table.upsert, _checkpoint(out_dir))
+    return table.read().filter(F.col("total_count") != 0)
 
 
 def stream_lookup_answers(
