@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import STRIP_CLASS, two_decimals, unicode_strip
+from sentiflow.operators.joins import join_splitting_heavy_keys
 
 COUNT_RECORD_SCHEMA = "sentiment string, word string, count_text string, _bad string"
 COUNT_RECORD_OPTIONS = {"columnNameOfCorruptRecord": "_bad", "escape": '"', "mode": "PERMISSIVE"}
@@ -141,15 +142,25 @@ def lookup_word(shares: DataFrame, word: str) -> DataFrame:
     return shares.filter((F.col("word") == key) & (key != ""))
 
 
-def lookup_words(requests: DataFrame, shares: DataFrame, word: str = "word", columns: tuple[str, ...] = POLARITY_COLUMNS[1:]) -> DataFrame:
+def lookup_words(
+    requests: DataFrame,
+    shares: DataFrame,
+    word: str = "word",
+    columns: tuple[str, ...] = POLARITY_COLUMNS[1:],
+    split_heavy: bool = True,
+) -> DataFrame:
     """Answer every request row: ``query_word``, ``found`` and the polarity
     columns (null when not found). One row out per row in.
 
-    A left join on the word; with adaptive execution Spark broadcasts the
-    polarity side when its measured size is under the broadcast threshold
-    and otherwise shuffles both sides, splitting a skewed hot word.
+    A left join on the word. A few words take a large share of requests, so
+    with ``split_heavy`` (batch input) their requests are answered from a
+    broadcast of just their polarity rows and only the rest is shuffled.
     """
     answers = shares.select(F.col("word").alias("_w"), *columns, F.lit(True).alias("found"))
     req = requests.withColumn("query_word", query_word(word))
-    joined = req.join(answers, (F.col("query_word") == F.col("_w")) & (F.col("query_word") != ""), "left")
+    nonempty = F.col("query_word") != ""
+    if split_heavy:
+        joined = join_splitting_heavy_keys(req, answers, "query_word", "left", small_key="_w", extra=nonempty)
+    else:
+        joined = req.join(answers, (F.col("query_word") == F.col("_w")) & nonempty, "left")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False))).drop("_w")

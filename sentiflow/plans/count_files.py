@@ -114,7 +114,9 @@ def lookup_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("requested_at").alias("last_requested_at"),
         )
     )
-    answered = P.lookup_words(demand, files_word_polarity(spark, tables_dir), word="query_word", columns=("positive_pct",))
+    answered = P.lookup_words(
+        demand, files_word_polarity(spark, tables_dir), word="query_word", columns=("positive_pct",), split_heavy=False
+    )
     return answered.select("query_word", "n_requests", "first_requested_at", "last_requested_at", "found", "positive_pct")
 
 

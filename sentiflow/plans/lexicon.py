@@ -1,10 +1,9 @@
 """The count files as a lexicon: scoring posts and comparing with the feed.
 
 Scoring joins word occurrences to the count files' polarity table on the
-word. Occurrences are first reduced to one row per ``(post, word)``; the
-join itself is left to adaptive execution, which broadcasts the polarity
-table when its measured size is small and otherwise splits skewed
-partitions of a hot word.
+word. Occurrences are first reduced to one row per ``(post, word)``, and
+the few heaviest words are joined by broadcast so that no single task
+receives every occurrence of a hot word.
 """
 
 from __future__ import annotations
@@ -13,18 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import feed as FD
+from sentiflow.operators.joins import join_splitting_heavy_keys
 from sentiflow.plans.count_files import WORD_POLARITY_SQL, files_word_polarity
-from sentiflow.plans.feed import POLARITY_SHARE_SQL, feed_current_posts, feed_polarity_share, polar_current_posts
+from sentiflow.plans.feed import (
+    POLARITY_SHARE_SQL,
+    feed_current_posts,
+    feed_heavy_words,
+    feed_polarity_share,
+    polar_current_posts,
+)
 from sentiflow.plans.sql import CURRENT_POSTS_SQL, POST_WORDS_SQL, label_sql
 
 MIN_DRIFT_TOTAL = 20
 
 
-def score_posts(posts: DataFrame, polarity: DataFrame) -> DataFrame:
+def score_posts(posts: DataFrame, polarity: DataFrame, heavy: list | None = None) -> DataFrame:
     """Per post: non-stop words, known words and the mean positive share of
-    the known occurrences (repeats weigh each time)."""
+    the known occurrences (repeats weigh each time).
+
+    The per-post word counts are joined to the polarity table with the
+    ``heavy`` words (see ``feed_heavy_words``) split off to a broadcast join.
+    """
     per_word = FD.post_words(posts, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
-    known = per_word.join(polarity.select("word", "positive_pct"), "word", "left")
+    lexicon = polarity.select(F.col("word").alias("_w"), "positive_pct")
+    known = join_splitting_heavy_keys(per_word, lexicon, "word", "left", small_key="_w", heavy=heavy).drop("_w")
     is_known = F.col("positive_pct").isNotNull()
     stats = known.groupBy("tweet_id").agg(
         F.sum("_n").cast("int").alias("n_words"),
@@ -46,13 +57,14 @@ def score_posts(posts: DataFrame, polarity: DataFrame) -> DataFrame:
 def tweet_polarity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current post scored by the positive share of its words in the
     count files, with a lexicon label."""
-    return score_posts(feed_current_posts(spark, tables_dir, ("text",)), files_word_polarity(spark, tables_dir))
+    posts = feed_current_posts(spark, tables_dir, ("text",))
+    return score_posts(posts, files_word_polarity(spark, tables_dir), feed_heavy_words(spark, tables_dir))
 
 
 def lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per polar label: how often the lexicon label agrees with it."""
     posts = polar_current_posts(spark, tables_dir)
-    scored = score_posts(posts, files_word_polarity(spark, tables_dir))
+    scored = score_posts(posts, files_word_polarity(spark, tables_dir), feed_heavy_words(spark, tables_dir))
     joined = posts.select("tweet_id", "sentiment").join(scored, "tweet_id")
     out = joined.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n_posts"),

@@ -261,7 +261,7 @@ def stream_lookup_answers(
 ) -> DataFrame:
     """Answer arriving lookup requests against a fixed polarity table."""
     requests = _source(spark, source_dir, LOOKUP_REQUESTS_SCHEMA, files_per_batch)
-    answers = P.lookup_words(requests, polarity).select(
+    answers = P.lookup_words(requests, polarity, split_heavy=False).select(
         "request_id", "query_word", "found", *P.POLARITY_COLUMNS[1:3], *P.POLARITY_COLUMNS[4:]
     )
     sink = os.path.join(out_dir, "answers")
