@@ -2,12 +2,11 @@
 
 In a shuffle join every row of one key goes to one task, so a word used in
 a third of all posts would make one task do a third of the work. Here the
-heavy keys of the large side are found first with a partial aggregate; a
-key is heavy when it holds at least ``hot_share`` of the rows, so there are
-at most ``1 / hot_share`` of them. Rows with a heavy key are joined where
-they are against a broadcast of the small side's rows for those keys only
-(a bounded table when the small side has one row per key); all other rows
-take the ordinary shuffle join.
+heavy keys of the large side are found first with a partial aggregate
+(often on a sample); a key is heavy when it holds at least ``hot_share`` of
+the rows, so there are at most ``1 / hot_share`` of them. Those keys are
+salted: their rows are spread over several shuffle partitions and the
+small side's matching rows are copied to each, a bounded number of copies.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
 SAMPLE_ROWS = 200_000
+SALTS = 32
 
 
 def sample_rows(df: DataFrame, max_rows: int = SAMPLE_ROWS, seed: int = 17) -> DataFrame:
@@ -54,30 +54,37 @@ def join_splitting_heavy_keys(
     small_key: str | None = None,
     extra: Column | None = None,
     heavy: list | None = None,
+    salt_by: tuple[str, ...] | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
     """``big`` joined to ``small`` on ``big[key] == small[small_key]``.
 
     ``small`` must hold few rows per key (one, for the word tables here).
     ``how`` is ``inner``, ``left`` or ``left_semi``; ``extra`` is an added
-    join condition. ``heavy`` lists the heavy keys when the caller found
-    them more cheaply (for example from a sample of the raw input); by
-    default they are counted on ``big``. The result has the same rows as
-    the plain join whatever keys are treated as heavy.
+    join condition on ``big``'s columns. ``heavy`` lists the heavy keys when
+    the caller found them more cheaply (for example from a sample of the
+    raw input); by default they are counted on ``big``.
+
+    Rows of a heavy key get a salt in ``0 .. salts - 1`` from a hash of the
+    ``salt_by`` columns, and the small side's rows of heavy keys are copied
+    once per salt, so each heavy key is spread over ``salts`` shuffle
+    partitions; every other row has salt 0. ``big`` is read once, the copies
+    are bounded by ``len(heavy) * salts`` rows, and the result has the same
+    rows as the plain join whatever keys are treated as heavy.
     """
     small_key = small_key or key
-    cond = big[key] == small[small_key]
-    if extra is not None:
-        cond = cond & extra
     hot = heavy if heavy is not None else heavy_keys(big, key, hot_share)
     if not hot:
-        return big.join(small, cond, how)
-    is_hot = F.col(key).isin(*hot)
-    hot_big, cold_big = big.filter(is_hot), big.filter(~is_hot | F.col(key).isNull())
-    hot_small = small.filter(F.col(small_key).isin(*hot))
-    hot_cond = hot_big[key] == hot_small[small_key]
-    cold_cond = cold_big[key] == small[small_key]
+        cond = big[key] == small[small_key]
+        return big.join(small, cond & extra if extra is not None else cond, how)
+    hashed = [F.col(c) for c in (salt_by or big.columns)]
+    salted_big = big.withColumn(
+        "_salt", F.when(F.col(key).isin(*hot), F.pmod(F.xxhash64(*hashed), F.lit(salts))).otherwise(F.lit(0))
+    )
+    replicas = F.when(F.col(small_key).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt_s", F.explode(replicas))
+    cond = (salted_big[key] == salted_small[small_key]) & (salted_big["_salt"] == salted_small["_salt_s"])
     if extra is not None:
-        hot_cond, cold_cond = hot_cond & extra, cold_cond & extra
-    hot_part = hot_big.join(F.broadcast(hot_small), hot_cond, how)
-    cold_part = cold_big.join(small, cold_cond, how)
-    return hot_part.unionByName(cold_part)
+        cond = cond & extra
+    joined = salted_big.join(salted_small, cond, how).drop("_salt")
+    return joined if how in ("left_semi", "left_anti", "semi", "anti") else joined.drop("_salt_s")

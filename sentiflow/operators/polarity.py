@@ -153,14 +153,15 @@ def lookup_words(
     columns (null when not found). One row out per row in.
 
     A left join on the word. A few words take a large share of requests, so
-    with ``split_heavy`` (batch input) their requests are answered from a
-    broadcast of just their polarity rows and only the rest is shuffled.
+    with ``split_heavy`` (batch input) those words are salted: their
+    requests spread over several tasks, each with a copy of the word's row.
     """
     answers = shares.select(F.col("word").alias("_w"), *columns, F.lit(True).alias("found"))
     req = requests.withColumn("query_word", query_word(word))
     nonempty = F.col("query_word") != ""
     if split_heavy:
         joined = join_splitting_heavy_keys(req, answers, "query_word", "left", small_key="_w", extra=nonempty)
+        joined = joined.drop("_salt_s")
     else:
         joined = req.join(answers, (F.col("query_word") == F.col("_w")) & nonempty, "left")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False))).drop("_w")

@@ -65,7 +65,7 @@ def approx_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = FD.post_words(polar_current_posts(spark, tables_dir), keep=())
     freq = words.groupBy(F.col("word").alias("_w")).agg(F.count(F.lit(1)).alias("est_count"))
     requests = read_table(spark, tables_dir, LOOKUP_REQUESTS).withColumn("query_word", query_word("word"))
-    joined = join_splitting_heavy_keys(requests, freq, "query_word", "left", small_key="_w")
+    joined = join_splitting_heavy_keys(requests, freq, "query_word", "left", small_key="_w", salt_by=("request_id",))
     return joined.select("request_id", "query_word", F.coalesce("est_count", F.lit(0)).alias("est_count"))
 
 

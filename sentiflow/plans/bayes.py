@@ -20,7 +20,7 @@ from sentiflow.functions.text import content_word_array
 from sentiflow.operators import feed as FD
 from sentiflow.operators.joins import join_splitting_heavy_keys
 from sentiflow.plans.count_files import files_word_polarity
-from sentiflow.plans.feed import feed_current_posts, feed_heavy_words, polar_current_posts
+from sentiflow.plans.feed import feed_current_posts, polar_current_posts
 from sentiflow.plans.lexicon import score_posts
 from sentiflow.plans.sql import POLAR_POSTS_SQL, POST_WORDS_SQL
 
@@ -64,8 +64,8 @@ def naive_bayes_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def naive_bayes_scores(train: DataFrame, test: DataFrame, heavy: list | None = None) -> DataFrame:
-    """Score ``test`` posts with a model fitted on ``train`` posts; ``heavy``
-    words are joined to the weights by broadcast."""
+    """Score ``test`` posts with a model fitted on ``train`` posts; a list of
+    ``heavy`` words is salted in the join with the weights."""
     priors = train.agg(
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("pos"),
         F.count(F.when(F.col("sentiment") == "negative", 1)).alias("neg"),
@@ -77,7 +77,10 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, heavy: list | None = N
     weights = word_weights(train).select("word", "log_odds")
     occ = FD.post_words(test, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
     weights = weights.withColumnRenamed("word", "_w")
-    joined = join_splitting_heavy_keys(occ, weights, "word", "inner", small_key="_w", heavy=heavy)
+    if heavy:
+        joined = join_splitting_heavy_keys(occ, weights, "word", "inner", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
+    else:
+        joined = occ.join(weights, occ["word"] == weights["_w"])
     sums = joined.groupBy("tweet_id").agg(F.sum(F.col("_n") * F.col("log_odds")).alias("_s"))
     scored = test.select("tweet_id", "sentiment").join(sums, "tweet_id", "left")
     score = F.lit(prior) + F.coalesce(F.col("_s"), F.lit(0.0))
@@ -89,8 +92,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, heavy: list | None = N
 def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on posts whose id is not a multiple of ten, label the rest."""
     posts = polar_current_posts(spark, tables_dir)
-    heavy = feed_heavy_words(spark, tables_dir)
-    return naive_bayes_scores(posts.filter(~is_held_out()), posts.filter(is_held_out()), heavy)
+    return naive_bayes_scores(posts.filter(~is_held_out()), posts.filter(is_held_out()))
 
 
 def _features(posts: DataFrame) -> DataFrame:
@@ -135,11 +137,10 @@ def classifier_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     posts = polar_current_posts(spark, tables_dir)
     train, test = posts.filter(~is_held_out()), posts.filter(is_held_out())
-    heavy = feed_heavy_words(spark, tables_dir)
-    nb = naive_bayes_scores(train, test, heavy).select("tweet_id", "sentiment", "predicted")
+    nb = naive_bayes_scores(train, test).select("tweet_id", "sentiment", "predicted")
     lr = logistic_scores(fit_logistic(train), test).select("tweet_id", "sentiment", "predicted")
     lex = (
-        score_posts(test, files_word_polarity(spark, tables_dir), heavy)
+        score_posts(test, files_word_polarity(spark, tables_dir))
         .join(test.select("tweet_id", "sentiment"), "tweet_id")
         .select("tweet_id", "sentiment", F.col("lexicon_label").alias("predicted"))
     )

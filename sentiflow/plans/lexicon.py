@@ -1,9 +1,9 @@
 """The count files as a lexicon: scoring posts and comparing with the feed.
 
 Scoring joins word occurrences to the count files' polarity table on the
-word. Occurrences are first reduced to one row per ``(post, word)``, and
-the few heaviest words are joined by broadcast so that no single task
-receives every occurrence of a hot word.
+word. Occurrences are first reduced to one row per ``(post, word)``; the
+join is left to adaptive execution (broadcast of a small table, split of
+skewed partitions), or salted for a given list of heavy words.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from sentiflow.plans.count_files import WORD_POLARITY_SQL, files_word_polarity
 from sentiflow.plans.feed import (
     POLARITY_SHARE_SQL,
     feed_current_posts,
-    feed_heavy_words,
     feed_polarity_share,
     polar_current_posts,
 )
@@ -30,12 +29,18 @@ def score_posts(posts: DataFrame, polarity: DataFrame, heavy: list | None = None
     """Per post: non-stop words, known words and the mean positive share of
     the known occurrences (repeats weigh each time).
 
-    The per-post word counts are joined to the polarity table with the
-    ``heavy`` words (see ``feed_heavy_words``) split off to a broadcast join.
+    The per-post word counts are joined to the polarity table. With a list
+    of ``heavy`` words (see ``feed_heavy_words``) those are salted; without
+    it the join is left to adaptive execution, which broadcasts a small
+    polarity table and splits skewed partitions of a large one.
     """
     per_word = FD.post_words(posts, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
     lexicon = polarity.select(F.col("word").alias("_w"), "positive_pct")
-    known = join_splitting_heavy_keys(per_word, lexicon, "word", "left", small_key="_w", heavy=heavy).drop("_w")
+    if heavy:
+        known = join_splitting_heavy_keys(per_word, lexicon, "word", "left", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
+    else:
+        known = per_word.join(lexicon, per_word["word"] == lexicon["_w"], "left")
+    known = known.drop("_w")
     is_known = F.col("positive_pct").isNotNull()
     stats = known.groupBy("tweet_id").agg(
         F.sum("_n").cast("int").alias("n_words"),
@@ -58,13 +63,13 @@ def tweet_polarity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current post scored by the positive share of its words in the
     count files, with a lexicon label."""
     posts = feed_current_posts(spark, tables_dir, ("text",))
-    return score_posts(posts, files_word_polarity(spark, tables_dir), feed_heavy_words(spark, tables_dir))
+    return score_posts(posts, files_word_polarity(spark, tables_dir))
 
 
 def lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per polar label: how often the lexicon label agrees with it."""
     posts = polar_current_posts(spark, tables_dir)
-    scored = score_posts(posts, files_word_polarity(spark, tables_dir), feed_heavy_words(spark, tables_dir))
+    scored = score_posts(posts, files_word_polarity(spark, tables_dir))
     joined = posts.select("tweet_id", "sentiment").join(scored, "tweet_id")
     out = joined.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n_posts"),
