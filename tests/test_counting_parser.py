@@ -7,6 +7,7 @@ from sentiflow.operators import counts as C
 from sentiflow.operators import records as R
 from test_line_cases import PARSING_CASES
 
+# Made-up fragments from which dirty labelled lines are generated.
 PIECES = [
     "Positive", "positive", "NEGATIVE", "Negative", "neutral", "Positively", '"Positive"', "sentiment,text",
     ",", " ", "\t", "\x0b", "\x01", "\xa0", "\u2028", "\ufeff", "good", "Game", "don't", "caf\xe9", "\u212aing", "\u0130yi",

@@ -9,6 +9,7 @@ from sentiflow.operators import polarity as P
 from sentiflow.plans.labelled import labelled_word_counts
 from sentiflow.sources.files import read_count_file, read_lines, write_count_file, write_lines
 
+# A made-up raw export for the test.
 RAW = [
     "group_id,topic_name,sentiment,text",
     '1,Game,Positive,"Best game, best fun!"',

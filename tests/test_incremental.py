@@ -13,6 +13,7 @@ SCHEMA = (
 
 
 def _feed(spark):
+    # Made-up deliveries: a re-delivery with edited text, a copy, a label change and a null row.
     t = dt.datetime
     rows = [
         (1, 1, "g", "Positive", "good game good", t(2026, 1, 5, 9), t(2026, 1, 5, 10)),

@@ -8,6 +8,7 @@ from sentiflow.operators import cleaning as CL
 from sentiflow.operators import polarity as P
 from sentiflow.operators import records as R
 
+# Raw export lines and labelled lines below are made up for the test, dirty on purpose.
 CLEANING_CASES = [
     ("group_id,topic_name,sentiment,text", "sentiment,text"),
     ("1,Game,Positive,I love it", "Positive,I love it"),
@@ -115,6 +116,7 @@ def test_stop_words():
     assert not {"could", "would", "ought"} & set(STOP_WORDS)
 
 
+# A made-up count file with malformed rows on purpose.
 DIRTY_COUNT_FILE = [
     "sentiment,word,count",
     "Positive,best,3",

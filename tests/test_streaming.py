@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.streaming import jobs
 
+# All rows below are made up for the tests.
 FEED = jobs.FEED_SCHEMA
 
 
