@@ -18,7 +18,6 @@ from sentiflow.operators.joins import heavy_keys, sample_rows
 from sentiflow.operators.polarity import POLARITY_COLUMNS, lookup_words, pivot_polarity as pivot, polarity_share as share
 from sentiflow.plans.sql import (
     CURRENT_POSTS_SQL,
-    POLAR_WORDS_SQL,
     POST_TOKENS_SQL,
     POST_WORDS_SQL,
     content_words_sql,
