@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiflow.functions.text import STRIP_CLASS, two_decimals, unicode_strip
+from sentiflow.functions.text import STRIP_CLASS, two_decimals, unicode_strip, word_array
 from sentiflow.operators.joins import join_splitting_heavy_keys
 
 COUNT_RECORD_SCHEMA = "sentiment string, word string, count_text string, _bad string"
@@ -165,3 +165,14 @@ def lookup_words(
     else:
         joined = req.join(answers, (F.col("query_word") == F.col("_w")) & nonempty, "left")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False))).drop("_w")
+
+
+def suggest_words(answers: DataFrame, shares: DataFrame) -> DataFrame:
+    """For answered requests that were not found, the words of their text
+    (tokenised like counted text) that ``shares`` holds, with position."""
+    missed = answers.filter(~F.col("found") & F.col("query_word").isNotNull()).select("request_id", "query_word")
+    tokens = missed.select("request_id", "query_word", F.posexplode(word_array("query_word")).alias("position", "token"))
+    known = shares.select(F.col("word").alias("token"), "positive_count", "negative_count", "positive_pct")
+    return tokens.join(known, "token").select(
+        "request_id", "query_word", "position", "token", "positive_count", "negative_count", "positive_pct"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import polarity as P
 from sentiflow.plans.feed import shares_sql
-from sentiflow.plans.sql import query_word_sql, unicode_strip_sql
+from sentiflow.plans.sql import query_word_sql, unicode_strip_sql, words_sql
 from sentiflow.operators.counts import report_order
 from sentiflow.sources.files import write_count_file, write_table
 from sentiflow.sources.tables import COUNT_LINES, LOOKUP_REQUESTS, read_table
@@ -57,6 +57,19 @@ def lookup_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers.select("request_id", "query_word", "found", *P.POLARITY_COLUMNS[1:3], *P.POLARITY_COLUMNS[4:])
 
 
+def lookup_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For requests that are not found, the found words their text splits into.
+
+    A lookup word is matched whole, so ``don't`` or a two-word phrase is
+    never found although its words may be. Each such request is tokenised
+    like the counted text (runs of a-z after lower-casing) and every token
+    that is a word of the polarity table is returned with its split.
+    """
+    shares = files_word_polarity(spark, tables_dir)
+    answers = P.lookup_words(read_table(spark, tables_dir, LOOKUP_REQUESTS), shares)
+    return P.suggest_words(answers, shares)
+
+
 def lookup_best(spark: SparkSession, tables_dir: str, word: str = DEFAULT_LOOKUP_WORD) -> DataFrame:
     """The polarity row of one word (default ``best``); no row if not found."""
     return P.lookup_word(files_word_polarity(spark, tables_dir), word)
@@ -198,3 +211,11 @@ FROM (SELECT sentiment, word, CAST(sum(word_count) AS BIGINT) AS word_count FROM
       WHERE sentiment IN ('positive', 'negative') GROUP BY 1, 2)
 WHERE word_count <> 0
 """
+
+LOOKUP_SUGGESTIONS_SQL = f"""
+WITH missed AS (SELECT request_id, query_word FROM ({LOOKUP_WORDS_SQL}) WHERE NOT found AND query_word IS NOT NULL),
+     t AS (SELECT request_id, query_word, unnest(w) AS token, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS position
+           FROM (SELECT request_id, query_word, {words_sql('query_word')} AS w FROM missed))
+SELECT t.request_id, t.query_word, t.position, t.token, s.positive_count, s.negative_count, s.positive_pct
+FROM t JOIN ({WORD_POLARITY_SQL}) s ON s.word = t.token
+"""

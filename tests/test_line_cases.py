@@ -239,3 +239,14 @@ def test_inventory_helpers(spark, tmp_out):
     back = sorted(tuple(r) for r in read_word_counts(spark, os.path.join(tmp_out, "counts")).collect())
     assert back == [("negative", "bad", 1), ("positive", "good", 2)]
     assert [r.word for r in top_words(ranked.drop("position"), 1).orderBy("sentiment").collect()] == ["bad", "good"]
+
+
+def test_suggestions_for_unanswered_requests(spark, dirty_polarity):
+    req = spark.createDataFrame(
+        [(1, "Best odd"), (2, "best"), (3, "slow-ish"), (4, None), (5, "meh")], "request_id int, word string"
+    )
+    got = sorted(
+        (r.request_id, r.position, r.token, r.positive_count)
+        for r in P.suggest_words(P.lookup_words(req, dirty_polarity), dirty_polarity).collect()
+    )
+    assert got == [(1, 0, "best", 5), (1, 1, "odd", 1), (3, 0, "slow", 0)]

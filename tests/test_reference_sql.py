@@ -37,6 +37,7 @@ CASES = [
     (count_files.count_file_audit, count_files.COUNT_FILE_AUDIT_SQL),
     (count_files.lookup_demand, count_files.LOOKUP_DEMAND_SQL),
     (count_files.count_file_merge, count_files.COUNT_FILE_MERGE_SQL),
+    (count_files.lookup_suggestions, count_files.LOOKUP_SUGGESTIONS_SQL),
     (feed.current_posts, feed.CURRENT_POSTS_REFERENCE_SQL),
     (feed.keep_polar_posts, feed.KEEP_POLAR_POSTS_SQL),
     (feed.tokenize_posts, feed.TOKENIZE_POSTS_SQL),
