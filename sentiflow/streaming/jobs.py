@@ -147,7 +147,9 @@ def polar_word_stream(first: DataFrame) -> DataFrame:
     return FD.post_words(posts, keep=("sentiment",))
 
 
-def stream_feed_word_counts(spark: SparkSession, first_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_feed_word_counts(
+    spark: SparkSession, first_dir: str, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Running word counts per polar label over first deliveries.
 
     Reads the first-delivery sink of ``stream_dedup_feed`` as a stream, so
