@@ -45,7 +45,7 @@ def heavy_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
     return [r[key] for r in rows if not r["_total"] and grand and r["_n"] >= hot_share * grand]
 
 
-def join_splitting_heavy_keys(
+def join_salting_heavy_keys(
     big: DataFrame,
     small: DataFrame,
     key: str,

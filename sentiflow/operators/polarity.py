@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import STRIP_CLASS, two_decimals, unicode_strip, word_array
-from sentiflow.operators.joins import join_splitting_heavy_keys
+from sentiflow.operators.joins import join_salting_heavy_keys
 
 COUNT_RECORD_SCHEMA = "sentiment string, word string, count_text string, _bad string"
 COUNT_RECORD_OPTIONS = {"columnNameOfCorruptRecord": "_bad", "escape": '"', "mode": "PERMISSIVE"}
@@ -160,7 +160,7 @@ def lookup_words(
     req = requests.withColumn("query_word", query_word(word))
     nonempty = F.col("query_word") != ""
     if split_heavy:
-        joined = join_splitting_heavy_keys(req, answers, "query_word", "left", small_key="_w", extra=nonempty)
+        joined = join_salting_heavy_keys(req, answers, "query_word", "left", small_key="_w", extra=nonempty)
         joined = joined.drop("_salt_s")
     else:
         joined = req.join(answers, (F.col("query_word") == F.col("_w")) & nonempty, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import counts as C
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import join_splitting_heavy_keys
+from sentiflow.operators.joins import join_salting_heavy_keys
 from sentiflow.operators.polarity import query_word
 from sentiflow.plans.feed import feed_current_posts, polar_current_posts, post_word_lengths
 from sentiflow.plans.topics import word_counts_by_topic
@@ -65,7 +65,7 @@ def approx_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = FD.post_words(polar_current_posts(spark, tables_dir), keep=())
     freq = words.groupBy(F.col("word").alias("_w")).agg(F.count(F.lit(1)).alias("est_count"))
     requests = read_table(spark, tables_dir, LOOKUP_REQUESTS).withColumn("query_word", query_word("word"))
-    joined = join_splitting_heavy_keys(requests, freq, "query_word", "left", small_key="_w", salt_by=("request_id",))
+    joined = join_salting_heavy_keys(requests, freq, "query_word", "left", small_key="_w", salt_by=("request_id",))
     return joined.select("request_id", "query_word", F.coalesce("est_count", F.lit(0)).alias("est_count"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions.text import content_word_array
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import join_splitting_heavy_keys
+from sentiflow.operators.joins import join_salting_heavy_keys
 from sentiflow.plans.count_files import files_word_polarity
 from sentiflow.plans.feed import feed_current_posts, polar_current_posts
 from sentiflow.plans.lexicon import score_posts
@@ -78,7 +78,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, heavy: list | None = N
     occ = FD.post_words(test, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
     weights = weights.withColumnRenamed("word", "_w")
     if heavy:
-        joined = join_splitting_heavy_keys(occ, weights, "word", "inner", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
+        joined = join_salting_heavy_keys(occ, weights, "word", "inner", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
     else:
         joined = occ.join(weights, occ["word"] == weights["_w"])
     sums = joined.groupBy("tweet_id").agg(F.sum(F.col("_n") * F.col("log_odds")).alias("_s"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import join_splitting_heavy_keys
+from sentiflow.operators.joins import join_salting_heavy_keys
 from sentiflow.plans.count_files import WORD_POLARITY_SQL, files_word_polarity
 from sentiflow.plans.feed import (
     POLARITY_SHARE_SQL,
@@ -37,7 +37,7 @@ def score_posts(posts: DataFrame, polarity: DataFrame, heavy: list | None = None
     per_word = FD.post_words(posts, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
     lexicon = polarity.select(F.col("word").alias("_w"), "positive_pct")
     if heavy:
-        known = join_splitting_heavy_keys(per_word, lexicon, "word", "left", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
+        known = join_salting_heavy_keys(per_word, lexicon, "word", "left", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
     else:
         known = per_word.join(lexicon, per_word["word"] == lexicon["_w"], "left")
     known = known.drop("_w")

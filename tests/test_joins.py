@@ -1,9 +1,9 @@
-"""The heavy-key join returns exactly the rows of the plain join."""
+"""The salted heavy-key join returns exactly the rows of the plain join."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from sentiflow.operators.joins import heavy_keys, join_splitting_heavy_keys
+from sentiflow.operators.joins import heavy_keys, join_salting_heavy_keys
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def _rows(df):
 def test_same_rows_as_plain_join(sides, how):
     big, small = sides
     plain = big.join(small, big["key"] == small["w"], how)
-    split = join_splitting_heavy_keys(big, small, "key", how, small_key="w")
+    split = join_salting_heavy_keys(big, small, "key", how, small_key="w")
     assert _rows(split.select(*plain.columns)) == _rows(plain)
 
 
@@ -42,5 +42,5 @@ def test_extra_condition_and_given_keys(sides, spark):
     big, small = sides
     extra = F.col("id") > 1500
     plain = big.join(small, (big["key"] == small["w"]) & extra, "left")
-    split = join_splitting_heavy_keys(big, small, "key", "left", small_key="w", extra=extra, heavy=["hot", "k2"])
+    split = join_salting_heavy_keys(big, small, "key", "left", small_key="w", extra=extra, heavy=["hot", "k2"])
     assert _rows(split.select(*plain.columns)) == _rows(plain)
