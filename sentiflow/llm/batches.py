@@ -34,6 +34,10 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def is_space(raw: np.ndarray) -> np.ndarray:
+    return _IS_SPACE[raw]
+
+
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A text column of a batch, null texts as empty ones."""
     return batch.column(batch.schema.get_field_index(name)).cast(pa.large_string()).fill_null("")
@@ -106,5 +110,5 @@ def char_ngrams(points: np.ndarray, size: int, bits: int) -> np.ndarray:
     n = max(0, len(points) - size + 1)
     total = np.full(n, size, dtype=np.uint64)
     for k in range(size):
-        total = total * np.uint64(0x100000001B3) + points[k : k + n]
+        total = total * np.uint64(0x100000001B3) + points[k : k + n].astype(np.uint64)
     return (mix(total) >> np.uint64(64 - bits)).astype(np.int64)

@@ -2,14 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from sentiflow.llm.byte_bpe import ByteBpe
 from sentiflow.llm.line_dedup import drop_repeated_lines
 from sentiflow.llm.mixing import mix_sources, size_weights
 from sentiflow.llm.near_duplicates import near_duplicate_classes
+from sentiflow.llm.quality import LEAST_PROBABILITY, fails_rules, fit_quality, good_quality, text_counts
+from sentiflow.llm.toxicity import fit_toxicity, toxicity
 from sentiflow.sources.tables import read_table
 
 
+def id_hash(modulus: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, by ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; the classifier learns from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    weights = fit_toxicity(docs, labels.where(id_hash(5) != 0))
+    scored = docs.select("doc_id", (id_hash(5) == 0).alias("held_out"), toxicity(docs, weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether it passes the rules and the quality classifier."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = fit_quality(docs, read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")))
+    judged = docs.select("doc_id", text_counts("text").alias("counts"), good_quality(docs, weights).alias("p_good"))
+    judged = judged.select("doc_id", "counts.*", fails_rules("counts").alias("base_failed"), "p_good")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= LEAST_PROBABILITY))
+
+
+@F.arrow_udf(StringType())
+def _ids_sha256(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Digest of token ids as little-endian 32-bit numbers."""
+    for column in columns:
+        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+        yield pa.array([hashlib.sha256(values[a:b].astype("<u4").tobytes()).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+
+
+def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to."""
+    bpe = ByteBpe(spark)
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    decoded = encoded.select("doc_id", "ids", bpe.decode("ids").alias("decoded"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the lines removed that repeat an earlier one."""
     return drop_repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "lines_removed")
