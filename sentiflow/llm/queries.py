@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sentiflow.llm.byte_bpe import ByteBpe
+from sentiflow.llm import fingerprints as prints
+from sentiflow.llm.language_id import fit_languages, language
 from sentiflow.llm.line_dedup import drop_repeated_lines
 from sentiflow.llm.mixing import mix_sources, size_weights
 from sentiflow.llm.near_duplicates import near_duplicate_classes
@@ -33,6 +35,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; the model learns from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs.where(id_hash(3) != 1))
+    found = docs.select("doc_id", (id_hash(3) == 1).alias("held_out"), language(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts of every document, and whether it passes the rules and the quality classifier."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -58,6 +68,43 @@ def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _edit_and_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of each document and of its edited text, from runs of documents in order."""
+    held = None
+    for batch in batches:
+        rows = [*([held] if held else []), *zip(*(column.to_pylist() for column in batch.columns), strict=True)]
+        if not rows:
+            continue
+        held = rows[-1]
+        sketches = list(prints.sketches(pa.array([text for _, _, text, _ in rows], pa.large_string())))
+        pairs = [k for k in range(len(rows) - 1) if not rows[k][3] and rows[k][0] == rows[k + 1][0]]
+        edited = []
+        for k in pairs:
+            text, following = rows[k][2], rows[k + 1][2]
+            edited.append(text[: len(text) - len(text) // 2] + following[: len(text) // 2])
+        columns = [
+            [rows[k][1] for k in pairs],
+            [len(rows[k][2]) for k in pairs],
+            [hashlib.sha256(text.encode()).hexdigest() for text in edited],
+            [prints.to_text(sketches[k]) for k in pairs],
+        ]
+        changed = list(prints.sketches(pa.array(edited, pa.large_string())))
+        columns.append([prints.to_text(x) for x in changed])
+        columns.append([prints.resemblance(sketches[k], x) for k, x in zip(pairs, changed, strict=True)])
+        columns.append([prints.resemblance(sketches[k], sketches[k + 1]) for k in pairs])
+        columns.append([prints.containment(x, sketches[k]) for k, x in zip(pairs, changed, strict=True)])
+        columns.append([prints.distinct_shingles(sketches[k]) for k in pairs])
+        types = [batch.schema.field(1).type, pa.int64(), pa.string(), pa.string(), pa.string(), *[pa.float64()] * 4]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [str(k) for k in range(len(types))])
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well fingerprints tell a half-replaced text and the next document from every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    result = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, edited_inside double, n_shingles double"
+    return prints.with_next(docs).select("run", "doc", "text", "copied").mapInArrow(_edit_and_compare, f"doc_id {dict(docs.dtypes)['doc_id']}, {result}")
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the lines removed that repeat an earlier one."""
     return drop_repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "lines_removed")
