@@ -12,13 +12,18 @@ from pyspark.sql.types import StringType
 
 from sentiflow.llm.byte_bpe import ByteBpe
 from sentiflow.llm import fingerprints as prints
+from sentiflow.llm.frames import with_lowest
 from sentiflow.llm.language_id import fit_languages, language
 from sentiflow.llm.line_dedup import drop_repeated_lines
 from sentiflow.llm.mixing import mix_sources, size_weights
 from sentiflow.llm.near_duplicates import near_duplicate_classes
+from sentiflow.llm.personal_data import KINDS, fit_tagger
+from sentiflow.llm.personal_data import personal_data as find_personal_data
 from sentiflow.llm.quality import LEAST_PROBABILITY, fails_rules, fit_quality, good_quality, text_counts
 from sentiflow.llm.toxicity import fit_toxicity, toxicity
+from sentiflow.llm.warc import read_warc, write_warc
 from sentiflow.sources.tables import read_table
+from sentiflow.sources.workspace import fresh_output_dir, materialize
 
 
 def id_hash(modulus: int) -> Column:
@@ -26,6 +31,55 @@ def id_hash(modulus: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % modulus
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain forms, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", find_personal_data(docs, fit_tagger(docs)).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("found", lambda s: s["plain"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+#: Pages of fewer bytes are always archived in full.
+LEAST_REVISIT_BYTES = 1000
+
+
+def warc_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, equal pages as revisits of the one with the greatest id, and read the archives back."""
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", payload.alias("payload")).withColumn("payload_digest", F.sha1("payload"))
+    long_pages = pages.where(F.length("payload") >= LEAST_REVISIT_BYTES).select("payload_digest", (-F.col("page_id")).alias("order"))
+    revisits = with_lowest(long_pages, "payload_digest", "order", "latest_pages").where("order > lowest")
+    revisits = materialize(revisits.select((-F.col("order")).alias("page_id"), "payload_digest", (-F.col("lowest")).alias("latest")).distinct(), "revisits")
+    records = pages.join(revisits, ["page_id", "payload_digest"], "left").select(
+        F.concat(F.lit("urn:page:"), "page_id").alias("record_id"),
+        F.when(F.col("latest").isNull(), "response").otherwise("revisit").alias("record_type"),
+        F.col("url").alias("target_uri"),
+        F.concat(F.lit("urn:page:"), "latest").alias("refers_to"),
+        "payload_digest",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload",
+    )
+    archives = fresh_output_dir(spark, "archives")
+    write_warc(records, archives)
+    read = read_warc(spark, archives).where(F.col("record_type").isin("response", "revisit"))
+    page_of = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return read.select(
+        page_of("record_id").alias("page_id"),
+        F.coalesce(F.length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        page_of("refers_to").alias("refers_to"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; the classifier learns from four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
