@@ -2,8 +2,7 @@
 
 In a shuffle join every row of one key goes to one task, so a word used in
 a third of all posts would make one task do a third of the work. Here the
-heavy keys of the large side are found first with a partial aggregate
-(often on a sample); a key is heavy when it holds at least ``hot_share`` of
+heavy keys of the large side are found first with a partial aggregate; a key is heavy when it holds at least ``hot_share`` of
 the rows, so there are at most ``1 / hot_share`` of them. Those keys are
 salted: their rows are spread over several shuffle partitions and the
 small side's matching rows are copied to each, a bounded number of copies.
@@ -15,17 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
-SAMPLE_ROWS = 200_000
 SALTS = 32
 
 
-def sample_rows(df: DataFrame, max_rows: int = SAMPLE_ROWS, seed: int = 17) -> DataFrame:
-    """About ``max_rows`` rows of ``df`` (all of it when smaller), enough to
-    find every key holding a noticeable share of the rows."""
-    n = df.count()
-    return df.sample(fraction=max_rows / n, seed=seed) if n > max_rows else df
-
-
 def heavy_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
     """Keys holding at least ``hot_share`` of ``df``'s rows (at most
     ``1 / hot_share`` values; nulls never count).

@@ -9,12 +9,11 @@ within any of the stated bounds and whose size is the vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import counts as C
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import join_salting_heavy_keys
 from sentiflow.operators.polarity import query_word
 from sentiflow.plans.feed import feed_current_posts, polar_current_posts, post_word_lengths
 from sentiflow.plans.topics import word_counts_by_topic
@@ -23,6 +22,7 @@ from sentiflow.sources.tables import LOOKUP_REQUESTS, read_table
 DISTINCT_WORDS_RSD = 0.01
 DISTINCT_GROUPS_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
+SKETCH_ROWS, SKETCH_BUCKETS = 5, 8192
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20260105
 _SAMPLE_BUCKETS = 1_000_000
@@ -60,13 +60,26 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 
 def approx_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed frequency of every looked-up word over polar current posts,
-    labels merged; 0 when absent, empty or null."""
+    """Estimated feed frequency of every looked-up word over polar current
+    posts, labels merged; 0 when empty or null.
+
+    The words are counted in ``SKETCH_ROWS`` rows of ``SKETCH_BUCKETS`` hashed
+    buckets, a summary of fixed size. A word's estimate is its smallest bucket:
+    never under the true count, and rarely far above it.
+    """
     words = FD.post_words(polar_current_posts(spark, tables_dir), keep=())
-    freq = words.groupBy(F.col("word").alias("_w")).agg(F.count(F.lit(1)).alias("est_count"))
-    requests = read_table(spark, tables_dir, LOOKUP_REQUESTS).withColumn("query_word", query_word("word"))
-    joined = join_salting_heavy_keys(requests, freq, "query_word", "left", small_key="_w", salt_by=("request_id",))
-    return joined.select("request_id", "query_word", F.coalesce("est_count", F.lit(0)).alias("est_count"))
+    sketch = words.select(_sketch_cells("word")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    requests = read_table(spark, tables_dir, LOOKUP_REQUESTS).select("request_id", query_word("word").alias("query_word"))
+    asked = requests.filter(F.length("query_word") > 0).select("request_id", _sketch_cells("query_word"))
+    estimates = asked.join(F.broadcast(sketch), "cell", "left").groupBy("request_id").agg(F.min(F.coalesce("n", F.lit(0))).alias("est_count"))
+    return requests.join(estimates, "request_id", "left").select("request_id", "query_word", F.coalesce("est_count", F.lit(0)).alias("est_count"))
+
+
+def _sketch_cells(word: str) -> Column:
+    """One row for each of the word's buckets, numbered through all sketch rows."""
+    rows = F.sequence(F.lit(0), F.lit(SKETCH_ROWS - 1))
+    cell = F.transform(rows, lambda r: r * SKETCH_BUCKETS + F.pmod(F.xxhash64(r, F.col(word)), F.lit(SKETCH_BUCKETS)))
+    return F.explode(cell).alias("cell")
 
 
 def sample_posts_by_label(

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions.text import content_word_array
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import join_salting_heavy_keys
 from sentiflow.plans.count_files import files_word_polarity
 from sentiflow.plans.feed import feed_current_posts, polar_current_posts
 from sentiflow.plans.lexicon import score_posts
 from sentiflow.plans.sql import POLAR_POSTS_SQL, POST_WORDS_SQL
+from sentiflow.sources.workspace import materialize
 
 HELD_OUT_MODULUS = 10
 HASH_FEATURES = 1 << 18
@@ -63,9 +63,12 @@ def naive_bayes_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_weights(polar_current_posts(spark, tables_dir))
 
 
-def naive_bayes_scores(train: DataFrame, test: DataFrame, heavy: list | None = None) -> DataFrame:
-    """Score ``test`` posts with a model fitted on ``train`` posts; a list of
-    ``heavy`` words is salted in the join with the weights."""
+def naive_bayes_scores(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Score ``test`` posts with a model fitted on ``train`` posts.
+
+    The weights are written first, so that adaptive execution can split the
+    join for a word that many posts use.
+    """
     priors = train.agg(
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("pos"),
         F.count(F.when(F.col("sentiment") == "negative", 1)).alias("neg"),
@@ -76,11 +79,8 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, heavy: list | None = N
     )
     weights = word_weights(train).select("word", "log_odds")
     occ = FD.post_words(test, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
-    weights = weights.withColumnRenamed("word", "_w")
-    if heavy:
-        joined = join_salting_heavy_keys(occ, weights, "word", "inner", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
-    else:
-        joined = occ.join(weights, occ["word"] == weights["_w"])
+    weights = materialize(weights.withColumnRenamed("word", "_w"), "word_weights")
+    joined = occ.join(weights, occ["word"] == weights["_w"])
     sums = joined.groupBy("tweet_id").agg(F.sum(F.col("_n") * F.col("log_odds")).alias("_s"))
     scored = test.select("tweet_id", "sentiment").join(sums, "tweet_id", "left")
     score = F.lit(prior) + F.coalesce(F.col("_s"), F.lit(0.0))

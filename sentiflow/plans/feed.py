@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sentiflow.functions.text import content_word_array, normalised_label
 from sentiflow.operators import counts as C
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import heavy_keys, sample_rows
 from sentiflow.operators.polarity import POLARITY_COLUMNS, lookup_words, pivot_polarity as pivot, polarity_share as share
 from sentiflow.plans.sql import (
     CURRENT_POSTS_SQL,
@@ -58,14 +57,6 @@ def polar_post_words(spark: SparkSession, tables_dir: str, keep: tuple[str, ...]
     return FD.post_words(polar_current_posts(spark, tables_dir), keep=("tweet_id", *keep))
 
 
-def feed_heavy_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Words that take a large share of the feed's word occurrences, found
-    on a bounded sample of raw deliveries (no de-duplication needed, as the
-    list only steers how word-keyed joins are planned)."""
-    sample = sample_rows(read_table(spark, tables_dir, TWEET_FEED).select("text"))
-    return heavy_keys(C.content_words(sample), "word")
-
-
 def current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_current_posts(spark, tables_dir)
 
@@ -209,7 +200,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_word_lengths(posts: DataFrame) -> DataFrame:
     """Posts with ``n_words``: their non-stop word count (0 for no text)."""
     return posts.withColumn(
-        "n_words", F.coalesce(F.size(content_word_array("text")), F.lit(0)).cast("int")
+        "n_words", F.when(F.col("text").isNull(), 0).otherwise(F.size(content_word_array("text"))).cast("int")
     )
 
 

@@ -2,9 +2,9 @@
 
 The persisted state lives in one folder:
 
-- ``contrib/day=<d>/attempt=<id>``: for every post seen so far, the
-  delivery its counts come from, so a later re-delivery can retract exactly
-  what was added;
+- ``contrib/day=<d>/attempt=<id>``: the day's latest delivery of each of its
+  posts and the delivery it replaced, so a later re-delivery can retract
+  exactly what was added;
 - ``counts/day=<d>/attempt=<id>``: the whole count table after merging day
   ``d``, keyed by ``(sentiment, word)``;
 - ``commits/``: one row ``(day, attempt)`` per merged day, written last.
@@ -87,10 +87,13 @@ class IncrementalCounts:
         table = self._latest("counts", COUNTS_SCHEMA)
         return table if table is not None else self.spark.createDataFrame([], COUNTS_SCHEMA)
 
-    def contributions(self) -> DataFrame | None:
-        """The delivery each post currently contributes, as of the last merged day."""
-        table = self._latest("contrib", CONTRIB_SCHEMA)
-        return table.select(*CONTRIB_COLUMNS) if table is not None else None
+    def deliveries_of(self, posts: DataFrame) -> DataFrame | None:
+        """The latest merged delivery of each of ``posts`` that was merged before."""
+        if not self.commits:
+            return None
+        paths = [self._path("contrib", day, attempt) for day, attempt in self.commits.items()]
+        merged = self.spark.read.schema(CONTRIB_SCHEMA).parquet(*paths).select(*CONTRIB_COLUMNS)
+        return FD.current_posts(merged.join(posts.select("tweet_id"), "tweet_id", "left_semi"))
 
     @staticmethod
     def _word_counts(posts: DataFrame) -> DataFrame:
@@ -100,33 +103,27 @@ class IncrementalCounts:
     def merge(self, day: dt.date, deliveries: DataFrame) -> bool:
         """Merge one day's deliveries; returns False when already merged.
 
-        One full outer join of the previous contributions with the day's
-        posts yields both the new contributions and, on the same rows, the
-        deliveries they replace; the count delta is read from that table.
+        Days must come in order: one before the last merged day raises a
+        ValueError. Only the day's own posts are written, each with the
+        delivery it replaces, and the count delta is read from that table.
         """
         if day in self.commits:
             return False
+        if self.commits and day < max(self.commits):
+            raise ValueError(f"{day} comes before the last merged day, {max(self.commits)}")
         attempt = uuid.uuid4().hex
         batch = FD.current_posts(deliveries.select(*CONTRIB_COLUMNS))
-        previous = self.contributions()
+        previous = self.deliveries_of(batch)
         if previous is None:
-            contrib = batch.select(
-                *CONTRIB_COLUMNS, F.lit(None).cast("string").alias("prev_sentiment"), F.lit(None).cast("string").alias("prev_text")
-            )
-        else:
-            p = previous.select(*[F.col(c).alias(f"p_{c}") for c in CONTRIB_COLUMNS])
-            joined = p.join(batch, p["p_tweet_id"] == batch["tweet_id"], "full_outer")
-            new = F.col("ingested_at").isNotNull()
-            both = new & F.col("p_ingested_at").isNotNull()
-            contrib = joined.select(
-                *[F.when(new, F.col(c)).otherwise(F.col(f"p_{c}")).alias(c) for c in CONTRIB_COLUMNS],
-                F.when(both, F.col("p_sentiment")).alias("prev_sentiment"),
-                F.when(both, F.col("p_text")).alias("prev_text"),
-            )
+            previous = self.spark.createDataFrame([], CONTRIB_SCHEMA)
+        replaced = previous.select(
+            F.col("tweet_id").alias("_id"), F.col("sentiment").alias("prev_sentiment"), F.col("text").alias("prev_text")
+        )
+        contrib = batch.join(replaced, F.col("tweet_id") == F.col("_id"), "left").drop("_id")
         contrib_path = self._path("contrib", day, attempt)
         contrib.write.parquet(contrib_path)
 
-        today = self.spark.read.schema(CONTRIB_SCHEMA).parquet(contrib_path).filter(day_range(day))
+        today = self.spark.read.schema(CONTRIB_SCHEMA).parquet(contrib_path)
         removed = today.filter(F.col("prev_text").isNotNull() | F.col("prev_sentiment").isNotNull()).select(
             "tweet_id", F.col("prev_sentiment").alias("sentiment"), F.col("prev_text").alias("text")
         )

@@ -3,7 +3,7 @@
 Scoring joins word occurrences to the count files' polarity table on the
 word. Occurrences are first reduced to one row per ``(post, word)``; the
 join is left to adaptive execution (broadcast of a small table, split of
-skewed partitions), or salted for a given list of heavy words.
+skewed partitions).
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import feed as FD
-from sentiflow.operators.joins import join_salting_heavy_keys
 from sentiflow.plans.count_files import WORD_POLARITY_SQL, files_word_polarity
 from sentiflow.plans.feed import (
     POLARITY_SHARE_SQL,
@@ -20,27 +19,23 @@ from sentiflow.plans.feed import (
     feed_polarity_share,
     polar_current_posts,
 )
-from sentiflow.plans.sql import CURRENT_POSTS_SQL, POST_WORDS_SQL, label_sql
+from sentiflow.plans.sql import CURRENT_POSTS_SQL, POLAR_POSTS_SQL, POST_WORDS_SQL, label_sql
+from sentiflow.sources.workspace import materialize
 
 MIN_DRIFT_TOTAL = 20
 
 
-def score_posts(posts: DataFrame, polarity: DataFrame, heavy: list | None = None) -> DataFrame:
+def score_posts(posts: DataFrame, polarity: DataFrame) -> DataFrame:
     """Per post: non-stop words, known words and the mean positive share of
     the known occurrences (repeats weigh each time).
 
-    The per-post word counts are joined to the polarity table. With a list
-    of ``heavy`` words (see ``feed_heavy_words``) those are salted; without
-    it the join is left to adaptive execution, which broadcasts a small
-    polarity table and splits skewed partitions of a large one.
+    The polarity table is written first. Both sides of the join then come
+    straight from a shuffle, so adaptive execution can split the partition of
+    a word that many posts use, or broadcast a small table.
     """
     per_word = FD.post_words(posts, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
-    lexicon = polarity.select(F.col("word").alias("_w"), "positive_pct")
-    if heavy:
-        known = join_salting_heavy_keys(per_word, lexicon, "word", "left", small_key="_w", heavy=heavy, salt_by=("tweet_id",))
-    else:
-        known = per_word.join(lexicon, per_word["word"] == lexicon["_w"], "left")
-    known = known.drop("_w")
+    lexicon = materialize(polarity.select(F.col("word").alias("_w"), "positive_pct"), "lexicon")
+    known = per_word.join(lexicon, per_word["word"] == lexicon["_w"], "left").drop("_w")
     is_known = F.col("positive_pct").isNotNull()
     stats = known.groupBy("tweet_id").agg(
         F.sum("_n").cast("int").alias("n_words"),
@@ -66,6 +61,29 @@ def tweet_polarity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_posts(posts, files_word_polarity(spark, tables_dir))
 
 
+def label_noise_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of reworded posts whose polar label is not that of most of their words."""
+    posts = polar_current_posts(spark, tables_dir, columns=("group_id", "text"))
+    labels = posts.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.sum(F.when(F.col("sentiment") == "positive", 1).otherwise(-1)).alias("_side")
+    )
+    counts = FD.post_words(posts, keep=("group_id",)).groupBy("group_id", "word").agg(F.count(F.lit(1)).alias("_n"))
+    lexicon = materialize(files_word_polarity(spark, tables_dir).select(F.col("word").alias("_w"), "positive_pct"), "lexicon")
+    words = counts.join(lexicon, counts["word"] == lexicon["_w"]).groupBy("group_id").agg(
+        F.sum(F.when(F.col("positive_pct") > 50, F.col("_n")).otherwise(0)).alias("n_positive_words"),
+        F.sum(F.when(F.col("positive_pct") < 50, F.col("_n")).otherwise(0)).alias("n_negative_words"),
+    )
+    margin = F.col("n_positive_words") - F.col("n_negative_words")
+    return labels.join(words, "group_id").filter(F.signum("_side") * F.signum(margin) < 0).select(
+        "group_id",
+        F.when(F.col("_side") > 0, "positive").otherwise("negative").alias("label"),
+        F.when(margin > 0, "positive").otherwise("negative").alias("lexicon_label"),
+        "n_posts",
+        "n_positive_words",
+        "n_negative_words",
+    )
+
+
 def lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per polar label: how often the lexicon label agrees with it."""
     posts = polar_current_posts(spark, tables_dir)
@@ -119,3 +137,17 @@ SELECT f.word, f.total_count AS files_total, d.total_count AS feed_total, f.posi
 FROM ({WORD_POLARITY_SQL}) f JOIN ({POLARITY_SHARE_SQL}) d USING (word)
 WHERE f.total_count >= 20 AND d.total_count >= 20
 """
+
+LABEL_NOISE_GROUPS_SQL = f"""
+WITH p AS (SELECT tweet_id, group_id, sentiment FROM ({POLAR_POSTS_SQL})),
+g AS (SELECT group_id, count(*) AS n_posts, 2 * count(*) FILTER (sentiment = 'positive') - count(*) AS side FROM p GROUP BY 1),
+w AS (
+  SELECT group_id, count(*) FILTER (positive_pct > 50) AS n_positive_words, count(*) FILTER (positive_pct < 50) AS n_negative_words
+  FROM p JOIN ({POST_WORDS_SQL}) USING (tweet_id) JOIN ({WORD_POLARITY_SQL}) USING (word) GROUP BY 1
+)
+SELECT group_id, CASE WHEN side > 0 THEN 'positive' ELSE 'negative' END AS label,
+  CASE WHEN n_positive_words > n_negative_words THEN 'positive' ELSE 'negative' END AS lexicon_label,
+  n_posts, n_positive_words, n_negative_words
+FROM g JOIN w USING (group_id)
+WHERE side <> 0 AND n_positive_words <> n_negative_words AND (side > 0) <> (n_positive_words > n_negative_words)
+"""

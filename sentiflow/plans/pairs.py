@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentiflow.functions.text import content_word_array
 from sentiflow.plans.feed import polar_current_posts
 from sentiflow.plans.sql import POLAR_POSTS_SQL, content_words_sql
+from sentiflow.sources.workspace import materialize
 
 MIN_COOCCURRENCE_POSTS = 10
 
@@ -46,23 +47,13 @@ def word_cooccurrence(spark: SparkSession, tables_dir: str, min_posts: int = MIN
         .filter(F.col("_df") >= min_posts)
         .drop("_df")
     )
+    frequent = materialize(frequent, "frequent_words")
     kept = post_words.join(frequent, ["sentiment", "word"], "left_semi")
     sets = kept.groupBy("tweet_id", "sentiment").agg(F.array_sort(F.collect_list("word")).alias("w"))
-    pairs = sets.filter(F.size("w") >= 2).select(
-        "sentiment",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "w",
-                    lambda a, i: F.transform(
-                        F.slice("w", i + 2, F.size("w")), lambda b: F.struct(a.alias("word_a"), b.alias("word_b"))
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
+    firsts = sets.filter(F.size("w") >= 2).select("sentiment", "w", F.posexplode("w").alias("_i", "word_a"))
+    pairs = firsts.select("sentiment", "word_a", F.explode(F.slice("w", F.col("_i") + 2, F.size("w"))).alias("word_b"))
     return (
-        pairs.groupBy("sentiment", F.col("p.word_a").alias("word_a"), F.col("p.word_b").alias("word_b"))
+        pairs.groupBy("sentiment", "word_a", "word_b")
         .agg(F.count(F.lit(1)).alias("n_posts"))
         .filter(F.col("n_posts") >= min_posts)
     )

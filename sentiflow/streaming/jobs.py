@@ -26,6 +26,7 @@ from sentiflow.operators import counts as C
 from sentiflow.operators import feed as FD
 from sentiflow.operators import polarity as P
 from sentiflow.operators import records as R
+from sentiflow.sources.workspace import materialize
 from sentiflow.streaming.tables import BatchTables, UpsertTable
 
 EXPORT_LINES_SCHEMA = "line_id bigint, export_file string, line_no int, line string"
@@ -248,20 +249,24 @@ def stream_polarity_upsert(spark: SparkSession, source_dir: str, out_dir: str, f
 
     The running per-word sums live in the state store; each batch upserts
     the changed words' full polarity rows, shares recomputed from the sums,
-    into the persisted table. Words whose total is zero stay in the table
-    (a later file may change them) and are left out of the result.
+    into the persisted table. Words whose total is zero are not in the table;
+    their sums stay in the state store, as a later file may change them.
     """
     lines = _source(spark, source_dir, COUNT_LINES_SCHEMA, files_per_batch)
     polarity = P.with_shares(P.pivot_polarity(P.valid_count_rows(lines.select("line"))))
-    table = UpsertTable(spark, os.path.join(out_dir, "polarity"), ("word",), POLARITY_SCHEMA)
+    table = UpsertTable(spark, os.path.join(out_dir, "polarity"), ("word",), POLARITY_SCHEMA, keep=F.col("total_count") != 0)
     _run_foreach_batch(polarity, table.upsert, _checkpoint(out_dir))
-    return table.read().filter(F.col("total_count") != 0)
+    return table.read()
 
 
 def stream_lookup_answers(
     spark: SparkSession, source_dir: str, polarity: DataFrame, out_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Answer arriving lookup requests against a fixed polarity table."""
+    """Answer arriving lookup requests against ``polarity`` as it is when the run starts.
+
+    The table is written once, so that every batch reads the same rows.
+    """
+    polarity = materialize(polarity, "answering_polarity")
     requests = _source(spark, source_dir, LOOKUP_REQUESTS_SCHEMA, files_per_batch)
     answers = P.lookup_words(requests, polarity, split_heavy=False).select(
         "request_id", "query_word", "found", *P.POLARITY_COLUMNS[1:3], *P.POLARITY_COLUMNS[4:]

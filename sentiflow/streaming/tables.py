@@ -12,7 +12,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 COMMITS_SCHEMA = "batch_id bigint, attempt string"
@@ -57,7 +57,8 @@ class BatchTables:
 class UpsertTable:
     """A keyed table replaced row by row: each batch's rows win over older ones."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], schema: str):
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], schema: str, keep: Column | None = None):
+        self.keep = keep
         self.tables = BatchTables(spark, root)
         self.keys = keys
         self.schema = schema
@@ -67,11 +68,14 @@ class UpsertTable:
         return table if table is not None else self.tables.spark.createDataFrame([], self.schema)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: rows of ``updates`` replace rows with the same key."""
+        """``foreachBatch`` handler: rows of ``updates`` replace rows with the same key.
+
+        A row that ``keep`` rejects removes its key from the table.
+        """
 
         def write(attempt: str) -> None:
             rows = updates.select(*[c.split()[0] for c in self.schema.split(",")])
-            merged = self.read().join(rows.select(*self.keys), list(self.keys), "left_anti").unionByName(rows)
+            merged = self.read().join(rows.select(*self.keys), list(self.keys), "left_anti").unionByName(rows if self.keep is None else rows.filter(self.keep))
             merged.write.parquet(self.tables.path("table", batch_id, attempt))
 
         self.tables.run(batch_id, write)

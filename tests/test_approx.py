@@ -62,8 +62,12 @@ def test_top_words_bounds(spark, sf):
 
 
 def test_word_frequencies_never_under(spark, sf):
-    for r in approx.approx_word_frequencies(spark, sf).collect():
-        assert r.est_count >= 0
+    words = topics.word_counts_by_topic(spark, sf).groupBy("word").agg(F.sum("word_count").alias("n")).collect()
+    exact = {r.word: r.n for r in words}
+    rows = approx.approx_word_frequencies(spark, sf).collect()
+    over = [r.est_count - exact.get(r.query_word, 0) for r in rows]
+    assert rows and min(over) >= 0
+    assert sum(x <= 0.0005 * sum(exact.values()) for x in over) >= 0.99 * len(rows)
 
 
 def test_sample_rate_per_label(spark, sf):

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from sentiflow.plans.incremental import IncrementalCounts, day_range, ingest_days
 
@@ -56,4 +56,14 @@ def test_rerun_and_resume(spark, tmp_out):
     for day in days:
         resumed.merge(day, feed.filter(day_range(day)))
     assert _final(resumed.counts().collect()) == EXPECTED
-    assert F is not None
+
+
+def test_day_out_of_order_is_refused(spark, tmp_out):
+    feed = _feed(spark)
+    days = ingest_days(feed)
+    state = IncrementalCounts(spark, tmp_out)
+    for day in (days[0], days[2]):
+        state.merge(day, feed.filter(day_range(day)))
+    with pytest.raises(ValueError):
+        state.merge(days[1], feed.filter(day_range(days[1])))
+    assert state.merged_days() == [days[0], days[2]]

@@ -59,6 +59,9 @@ CASES = [
     (topics.top_words_by_topic, topics.TOP_WORDS_BY_TOPIC_SQL),
     (topics.topic_sentiment_mix, topics.TOPIC_SENTIMENT_MIX_SQL),
     (topics.topic_word_polarity, topics.TOPIC_WORD_POLARITY_SQL),
+    (topics.topic_emerging_words, topics.TOPIC_EMERGING_WORDS_SQL),
+    (topics.topic_sentiment_shift, topics.TOPIC_SENTIMENT_SHIFT_SQL),
+    (lexicon.label_noise_groups, lexicon.LABEL_NOISE_GROUPS_SQL),
     (timeline.daily_word_counts, timeline.DAILY_WORD_COUNTS_SQL),
     (timeline.daily_sentiment_volume, timeline.DAILY_SENTIMENT_VOLUME_SQL),
     (timeline.weekly_word_trend, timeline.WEEKLY_WORD_TREND_SQL),
