@@ -74,17 +74,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_size: int = 16, id_co
     Columns that already have the names of the new ones are replaced.
     """
     spark = docs.sparkSession
-    slots = materialize(cycle_slots(weights).withColumnRenamed("source", "_name"), "source_slots")
+    slots = materialize(cycle_slots(weights).withColumnsRenamed({"source": "_name", "parts": "_parts", "cycle": "_cycle", "slots": "_slots"}), "source_slots")
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.drop("mix_slot", "mix_place").withColumn("_order", F.xxhash64(F.lit("mix"), id_column)).withColumn("_piece", F.pmod("_order", F.lit(pieces)).cast("int"))
     counts = materialize(rows.groupBy(F.col(source_column).alias("_source"), F.col("_piece").alias("_counted")).agg(F.count(F.lit(1)).alias("_count")), "source_pieces")
     before = F.coalesce(F.sum("_count").over(Window.partitionBy("_source").orderBy("_counted").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = materialize(
-        counts.withColumn("_start", before).join(slots, F.col("_source").eqNullSafe(F.col("_name")), "left").select("_source", "_counted", "_start", "parts", "cycle", "slots"), "source_starts"
+        counts.withColumn("_start", before).join(slots, F.col("_source").eqNullSafe(F.col("_name")), "left").select("_source", "_counted", "_start", "_parts", "_cycle", "_slots"), "source_starts"
     )
     numbered = rows.withColumn("_row", F.row_number().over(Window.partitionBy(source_column, "_piece").orderBy("_order", id_column)) - 1)
     joined = numbered.join(starts, F.col(source_column).eqNullSafe(F.col("_source")) & (F.col("_piece") == F.col("_counted")))
     number = F.col("_start") + F.col("_row")
     block = F.floor(number / block_size)
-    slot = F.floor(block / F.col("parts")) * F.col("cycle") + F.get("slots", (block % F.col("parts")).cast("int"))
+    slot = F.floor(block / F.col("_parts")) * F.col("_cycle") + F.get("_slots", (block % F.col("_parts")).cast("int"))
     return joined.select(*[docs[c] for c in docs.columns if c not in ("mix_slot", "mix_place")], slot.alias("mix_slot"), (number % block_size).cast("int").alias("mix_place"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiflow.llm.tagger import Tagger, code_points
+from sentiflow.llm.tagger import WINDOW, Tagger, code_points
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -90,7 +90,7 @@ def fit_tagger(docs: DataFrame, text_column: str = "text", most: int = TRAINING_
     """
     windows = docs.select(F.col(text_column).alias("text")).where("text rlike '[0-9@]'").mapInArrow(_training_windows, "window binary, tags binary")
     rows = windows.orderBy(F.xxhash64("window"), "window", "tags").limit(most).toPandas()
-    stack = lambda column: np.frombuffer(b"".join(rows[column]), dtype=np.uint8).reshape(len(rows), -1)
+    stack = lambda column: np.frombuffer(b"".join(rows[column]), dtype=np.uint8).reshape(-1, WINDOW)
     return Tagger.fit(stack("window"), stack("tags"), 1 + 2 * len(KINDS))
 
 

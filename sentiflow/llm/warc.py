@@ -99,7 +99,7 @@ class WarcReader(DataSourceReader):
             files = {x: size for x, size in files.items() if x.rpartition("/")[2] in names}
         packed, room = [], 0
         for path in sorted(x for x in files if x.endswith((".warc", ".warc.gz"))):
-            if files[path] > room:
+            if not packed or files[path] > room:
                 packed.append(Files([]))
                 room = _PARTITION_BYTES
             packed[-1].paths.append(path)
