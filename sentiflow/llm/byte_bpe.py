@@ -26,7 +26,7 @@ from sentiflow.llm import batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -70,7 +70,7 @@ class ByteBpe:
     """Encoding and decoding columns with one vocabulary, which is sent to every executor once."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int] | None = None, pattern: str = PATTERN) -> None:
-        self._ranks = spark.sparkContext.broadcast(read_ranks() if ranks is None else ranks)
+        self._ranks = spark.sparkContext.broadcast((read_ranks() if ranks is None else ranks, {}))
         self._pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
@@ -79,7 +79,8 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks, pieces_of, known = vocabulary.value, regex.compile(pattern).findall, {}
+            # The second part is filled by each worker, which keeps it from task to task.
+            (ranks, known), pieces_of = vocabulary.value, regex.compile(pattern).findall
             for column in columns:
                 encoded = []
                 for text in column.to_pylist():
@@ -100,8 +101,10 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def bytes_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token_of = {rank: token for token, rank in vocabulary.value.items()}
+            token_of = {rank: token for token, rank in vocabulary.value[0].items()}.__getitem__
             for column in columns:
-                yield pa.array([b"".join([token_of[i] for i in ids or []]) for ids in column.to_pylist()], pa.binary())
+                values, lengths = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
+                ends = np.cumsum(lengths)
+                yield pa.array([b"".join(map(token_of, values[end - n : end].tolist())) for end, n in zip(ends, lengths, strict=True)], pa.binary())
 
         return bytes_of(ids)
