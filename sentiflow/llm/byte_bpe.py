@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,8 +21,6 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import batches
-
 #: How the vocabulary's texts were split: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -66,45 +65,68 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Codec:
+    """Encodes and decodes Arrow columns inside a task.
+
+    Encoded pieces are kept from task to task, as a worker holds on to the
+    codec it was sent.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
+        self._ranks = ranks
+        self._pieces_of = regex.compile(pattern).findall
+        self._known: dict[str, bytes] = {}
+
+    def __reduce__(self) -> tuple:
+        return Codec, (self._ranks, self._pieces_of.__self__.pattern)
+
+    @cached_property
+    def _tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self._ranks.items()}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; none for an empty or null one."""
+        known, encoded = self._known, []
+        for text in texts:
+            pieces = self._pieces_of(text.as_py() or "")
+            for piece in set(pieces).difference(known):
+                known[piece] = np.array(merge(piece.encode(), self._ranks), dtype=np.int32).tobytes()
+            encoded.append(b"".join([known[piece] for piece in pieces]))
+            if len(known) > REMEMBERED:
+                known.clear()
+        offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in encoded])]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), dtype=np.int32))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; none for a null list."""
+        values, lengths = ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(lengths)
+        return pa.array([b"".join(map(self._tokens.__getitem__, values[end - n : end].tolist())) for end, n in zip(ends, lengths, strict=True)], pa.binary())
+
+
 class ByteBpe:
     """Encoding and decoding columns with one vocabulary, which is sent to every executor once."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int] | None = None, pattern: str = PATTERN) -> None:
-        self._ranks = spark.sparkContext.broadcast((read_ranks() if ranks is None else ranks, {}))
-        self._pattern = pattern
+        #: For functions that use the codec inside their own tasks.
+        self.codec = spark.sparkContext.broadcast(Codec(read_ranks() if ranks is None else ranks, pattern))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text as ``array<int>``; none for an empty or null text."""
-        vocabulary, pattern = self._ranks, self._pattern
+        codec = self.codec
 
         @F.arrow_udf("array<int>")
         def ids_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # The second part is filled by each worker, which keeps it from task to task.
-            (ranks, known), pieces_of = vocabulary.value, regex.compile(pattern).findall
-            for column in columns:
-                encoded = []
-                for text in column.to_pylist():
-                    pieces = pieces_of(text or "")
-                    for piece in set(pieces).difference(known):
-                        known[piece] = np.array(merge(piece.encode(), ranks), dtype=np.int32).tobytes()
-                    encoded.append(b"".join([known[piece] for piece in pieces]))
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in encoded])]).astype(np.int32)
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), dtype=np.int32))
+            yield from map(codec.value.encode, columns)
 
         return ids_of(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for, as ``binary``; none for a null array."""
-        vocabulary = self._ranks
+        codec = self.codec
 
         @F.arrow_udf("binary")
         def bytes_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token_of = {rank: token for token, rank in vocabulary.value[0].items()}.__getitem__
-            for column in columns:
-                values, lengths = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
-                ends = np.cumsum(lengths)
-                yield pa.array([b"".join(map(token_of, values[end - n : end].tolist())) for end, n in zip(ends, lengths, strict=True)], pa.binary())
+            yield from map(codec.value.decode, columns)
 
         return bytes_of(ids)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sentiflow.llm.byte_bpe import ByteBpe
 from sentiflow.llm import fingerprints as prints
@@ -106,20 +106,24 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= LEAST_PROBABILITY))
 
 
-@F.arrow_udf(StringType())
-def _ids_sha256(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Digest of token ids as little-endian 32-bit numbers."""
-    for column in columns:
-        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-        yield pa.array([hashlib.sha256(values[a:b].astype("<u4").tobytes()).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
-
-
 def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and digest of every document's token ids, and the digest of what they decode to."""
-    bpe = ByteBpe(spark)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode("ids").alias("decoded"))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Number and digest of every document's token ids, and the digest of what they decode to.
+
+    A task encodes and decodes a few documents at a time, so neither all ids
+    of a batch nor a second Python worker take up memory.
+    """
+    docs, codec = read_table(spark, tables_dir, "documents").select("doc_id", "text"), ByteBpe(spark).codec
+
+    def digests(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for part in (batch.slice(first, 64) for first in range(0, batch.num_rows, 64)):
+                ids = codec.value.encode(part.column(1))
+                values, offsets = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+                encoded = [hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                decoded = [hashlib.sha256(text.as_py()).hexdigest() for text in codec.value.decode(ids)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(offsets), pa.int64()), pa.array(encoded), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.mapInArrow(digests, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _edit_and_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
