@@ -179,13 +179,18 @@ FROM ({VALID_COUNT_ROWS_SQL}) GROUP BY word
 
 WORD_POLARITY_SQL = shares_sql(FILES_PIVOT_SQL)
 
-LOOKUP_WORDS_SQL = f"""
+
+def lookup_words_sql(polarity: str) -> str:
+    return f"""
 WITH r AS (SELECT request_id, {query_word_sql('word')} AS query_word FROM lookup_requests)
 SELECT r.request_id, r.query_word, coalesce(s.word IS NOT NULL, false) AS found,
   s.positive_count, s.negative_count, s.positive_pct, s.negative_pct, s.positive_share, s.negative_share
-FROM r LEFT JOIN ({WORD_POLARITY_SQL}) s ON r.query_word = s.word AND r.query_word <> ''
+FROM r LEFT JOIN ({polarity}) s ON r.query_word = s.word AND r.query_word <> ''
 """
 
+
+LOOKUP_WORDS_SQL = lookup_words_sql(WORD_POLARITY_SQL)
+
 LOOKUP_BEST_SQL = f"SELECT * FROM ({WORD_POLARITY_SQL}) WHERE word = 'best'"
 
 COUNT_FILE_AUDIT_SQL = f"""

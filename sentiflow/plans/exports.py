@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import cleaning as CL
 from sentiflow.operators.polarity import valid_count_rows, word_polarity
+from sentiflow.operators.whole_records import HEADER, whole_records
 from sentiflow.plans.feed import shares_sql
 from sentiflow.plans.labelled import labelled_counts_sql, labelled_word_counts
 from sentiflow.sources.files import read_count_file, read_lines, write_count_file, write_lines, write_table
 from sentiflow.sources.tables import EXPORT_LINES, read_table
-from sentiflow.sources.workspace import fresh_output_dir
+from sentiflow.sources.workspace import fresh_output_dir, materialize
 
 EXPORT_LINE_COLUMNS = ("line_id", "export_file", "line_no", "line")
 
@@ -62,6 +63,19 @@ def clean_corpus(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return cleaned
 
 
+def clean_whole_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean exports record by record instead of line by line.
+
+    Texts with line breaks keep their later lines. The cleaned lines are also
+    written as unquoted text files to ``<output_dir>/cleaned``.
+    """
+    out = output_dir or fresh_output_dir(spark, "clean_whole_records")
+    records = CL.clean_lines(whole_records(_export_lines(spark, tables_dir)))
+    cleaned = materialize(records.select("line_id", "export_file", "n_lines", "cleaned_line"), "whole_records")
+    write_lines(cleaned, os.path.join(out, "cleaned"), "cleaned_line")
+    return cleaned
+
+
 def export_line_rejects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw lines cleaning drops, with reason ``marker`` or ``short``.
 
@@ -140,6 +154,15 @@ FROM (SELECT line_id, export_file, {FLATTENED_SQL} AS f FROM export_lines WHERE
 WHERE len(string_split(f, ',')) >= 4
 """
 
+CLEAN_WHOLE_RECORDS_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY export_file ORDER BY line_no, line_id) AS n FROM export_lines),
+  marked AS (SELECT *, max(CASE WHEN regexp_matches(line, '^[0-9]+,') THEN n END) OVER (PARTITION BY export_file ORDER BY n) AS record FROM numbered),
+  joined AS (SELECT arg_min(line_id, n) AS line_id, export_file, count(*) AS n_lines, string_agg(line, ' ' ORDER BY n) AS line FROM marked
+             WHERE record IS NOT NULL AND line <> '' AND ltrim(line, chr(65279)) <> '{HEADER}' GROUP BY export_file, record)
+SELECT line_id, export_file, n_lines, array_to_string(string_split(f, ',')[3:], ',') AS cleaned_line
+FROM (SELECT *, {FLATTENED_SQL} AS f FROM joined WHERE NOT {MARKER_TEST_SQL}) WHERE len(string_split(f, ',')) >= 4
+"""
+
 EXPORT_REASON_SQL = f"""
 SELECT *, CASE WHEN {MARKER_TEST_SQL} THEN 'marker'
                WHEN len(string_split({FLATTENED_SQL}, ',')) < 4 THEN 'short' END AS reason

@@ -10,13 +10,14 @@ import os
 import pytest
 
 import oracle
-from sentiflow.plans import bayes, count_files, exports, feed, labelled, lexicon, pairs, timeline, topics
+from sentiflow.plans import bayes, count_files, exports, feed, hourly_repair, labelled, lexicon, pairs, timeline, topics
 
 CASES = [
     (exports.drop_marked_lines, exports.DROP_MARKED_LINES_SQL),
     (exports.flatten_quotes, exports.FLATTEN_QUOTES_SQL),
     (exports.strip_leading_fields, exports.STRIP_LEADING_FIELDS_SQL),
     (exports.clean_corpus, exports.CLEAN_CORPUS_SQL),
+    (exports.clean_whole_records, exports.CLEAN_WHOLE_RECORDS_SQL),
     (exports.export_line_rejects, exports.EXPORT_LINE_REJECTS_SQL),
     (exports.export_file_audit, exports.EXPORT_FILE_AUDIT_SQL),
     (exports.export_word_counts, exports.EXPORT_WORD_COUNTS_SQL),
@@ -66,6 +67,7 @@ CASES = [
     (timeline.daily_sentiment_volume, timeline.DAILY_SENTIMENT_VOLUME_SQL),
     (timeline.weekly_word_trend, timeline.WEEKLY_WORD_TREND_SQL),
     (timeline.late_arrival_report, timeline.LATE_ARRIVAL_REPORT_SQL),
+    (hourly_repair.hourly_count_repair, hourly_repair.HOURLY_COUNT_REPAIR_SQL),
     (timeline.emerging_words, timeline.EMERGING_WORDS_SQL),
     (pairs.bigram_counts, pairs.BIGRAM_COUNTS_SQL),
     (pairs.word_cooccurrence, pairs.WORD_COOCCURRENCE_SQL),
