@@ -38,12 +38,15 @@ def word_weights(posts: DataFrame) -> DataFrame:
     """Multinomial naive Bayes log-likelihoods per word of polar ``posts``.
 
     The two class totals and the vocabulary size are three numbers, fetched
-    with one aggregate and used as literals.
+    with one aggregate and used as literals. The word counts are written
+    first, so that they are counted once, and so that adaptive execution can
+    split a later join for a word that many posts use.
     """
     counts = FD.post_words(posts, keep=("sentiment",)).groupBy("word").agg(
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("n_pos"),
         F.count(F.when(F.col("sentiment") == "negative", 1)).alias("n_neg"),
     )
+    counts = materialize(counts, "class_word_counts")
     totals = counts.agg(
         F.coalesce(F.sum("n_pos"), F.lit(0)).alias("n_pos"),
         F.coalesce(F.sum("n_neg"), F.lit(0)).alias("n_neg"),
@@ -64,11 +67,7 @@ def naive_bayes_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def naive_bayes_scores(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Score ``test`` posts with a model fitted on ``train`` posts.
-
-    The weights are written first, so that adaptive execution can split the
-    join for a word that many posts use.
-    """
+    """Score ``test`` posts with a model fitted on ``train`` posts."""
     priors = train.agg(
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("pos"),
         F.count(F.when(F.col("sentiment") == "negative", 1)).alias("neg"),
@@ -77,9 +76,8 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     prior = (math.log(priors["pos"] / n) if priors["pos"] else float("-inf")) - (
         math.log(priors["neg"] / n) if priors["neg"] else float("-inf")
     )
-    weights = word_weights(train).select("word", "log_odds")
+    weights = word_weights(train).select(F.col("word").alias("_w"), "log_odds")
     occ = FD.post_words(test, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
-    weights = materialize(weights.withColumnRenamed("word", "_w"), "word_weights")
     joined = occ.join(weights, occ["word"] == weights["_w"])
     sums = joined.groupBy("tweet_id").agg(F.sum(F.col("_n") * F.col("log_odds")).alias("_s"))
     scored = test.select("tweet_id", "sentiment").join(sums, "tweet_id", "left")
@@ -91,7 +89,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on posts whose id is not a multiple of ten, label the rest."""
-    posts = polar_current_posts(spark, tables_dir)
+    posts = materialize(polar_current_posts(spark, tables_dir), "polar_posts")
     return naive_bayes_scores(posts.filter(~is_held_out()), posts.filter(is_held_out()))
 
 
@@ -135,7 +133,7 @@ def classifier_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     Posts the lexicon cannot score count as wrong for it; ``n_predicted``
     says how many it did score.
     """
-    posts = polar_current_posts(spark, tables_dir)
+    posts = materialize(polar_current_posts(spark, tables_dir), "polar_posts")
     train, test = posts.filter(~is_held_out()), posts.filter(is_held_out())
     nb = naive_bayes_scores(train, test).select("tweet_id", "sentiment", "predicted")
     lr = logistic_scores(fit_logistic(train), test).select("tweet_id", "sentiment", "predicted")

@@ -55,10 +55,11 @@ def clean_corpus(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
     The cleaned lines are written as unquoted text files to
     ``<output_dir>/cleaned`` (a fresh folder under the checkpoint root by
-    default); the returned table keeps ``line_id`` and ``export_file``.
+    default); the returned table keeps ``line_id`` and ``export_file``. Lines
+    are cleaned once, and both are taken from the result.
     """
     out = output_dir or fresh_output_dir(spark, "clean_corpus")
-    cleaned = cleaned_export_lines(_export_lines(spark, tables_dir))
+    cleaned = materialize(cleaned_export_lines(_export_lines(spark, tables_dir)), "cleaned_lines")
     write_lines(cleaned, os.path.join(out, "cleaned"), "cleaned_line")
     return cleaned
 

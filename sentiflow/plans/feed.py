@@ -25,9 +25,9 @@ from sentiflow.plans.sql import (
     label_sql,
     query_word_sql,
 )
-from sentiflow.sources.files import count_file_line, write_count_file, write_table
+from sentiflow.sources.files import count_file_line, write_count_file
 from sentiflow.sources.tables import LOOKUP_REQUESTS, TWEET_FEED, read_table
-from sentiflow.sources.workspace import fresh_output_dir
+from sentiflow.sources.workspace import fresh_output_dir, materialize
 
 
 def feed_current_posts(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -104,9 +104,7 @@ def feed_to_count_file(spark: SparkSession, tables_dir: str, output_dir: str | N
     the same form the counting job writes, so the polarity step reads them.
     """
     out = output_dir or fresh_output_dir(spark, "feed_to_count_file")
-    ranked_path = os.path.join(out, "ranked")
-    write_table(feed_report_order(spark, tables_dir), ranked_path)
-    ranked = spark.read.parquet(ranked_path)
+    ranked = feed_report_order(spark, tables_dir)
     write_count_file(ranked, os.path.join(out, "word_counts"))
     return ranked.select("position", count_file_line().alias("line"))
 
@@ -120,7 +118,7 @@ def class_adjusted_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     same rate in both classes scores 50. The two class totals are one small
     aggregate, fetched as two numbers and used as literals.
     """
-    pivot = feed_pivot_polarity(spark, tables_dir)
+    pivot = materialize(feed_pivot_polarity(spark, tables_dir), "word_polarity_counts")
     totals = pivot.agg(F.sum("positive_count").alias("n_pos"), F.sum("negative_count").alias("n_neg")).first()
     n_pos, n_neg = float(totals["n_pos"] or 0), float(totals["n_neg"] or 0)
     pos_rate = F.col("positive_count") / F.lit(n_pos) if n_pos else F.lit(0.0)

@@ -16,12 +16,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def clean_lines(spark, sf):
+    return exports.cleaned_export_lines(spark.read.parquet(f"{sf}/export_lines.parquet"))
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
 @pytest.mark.parametrize(
     "job",
-    [exports.clean_corpus, labelled.parse_labelled, labelled.count_preview, count_files.files_word_polarity,
+    [clean_lines, labelled.parse_labelled, labelled.count_preview, count_files.files_word_polarity,
      count_files.lookup_words, feed.feed_word_counts, feed.feed_polarity_share, feed.tokenize_posts],
 )
 def test_no_python_in_plan(spark, sf, job):
@@ -30,7 +34,7 @@ def test_no_python_in_plan(spark, sf, job):
 
 
 def test_cleaning_is_one_stage(spark, sf):
-    assert "Exchange" not in _plan(exports.clean_corpus(spark, sf))
+    assert "Exchange" not in _plan(clean_lines(spark, sf))
 
 
 def test_count_has_one_hash_shuffle(spark, sf):
