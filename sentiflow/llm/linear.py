@@ -6,10 +6,13 @@ it. Feature 0 belongs to every row and carries the intercept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+ROWS_AT_A_TIME = 256
+
 
 @dataclass(frozen=True)
 class Rows:
@@ -22,12 +25,21 @@ class Rows:
         parts = [part for row in rows for part in (np.zeros(1, dtype=np.int32), row)]
         return Rows(np.concatenate(parts), np.concatenate([[0], np.cumsum([len(row) + 1 for row in rows])]))
 
+    def _parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few rows at a time, with their features and offsets, so that no sum needs much memory."""
+        for first in range(0, len(self.offsets) - 1, ROWS_AT_A_TIME):
+            cuts = self.offsets[first : first + ROWS_AT_A_TIME + 1]
+            yield slice(first, first + len(cuts) - 1), self.features[cuts[0] : cuts[-1]], cuts - cuts[0]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.features], self.offsets[:-1])
+        return np.concatenate([np.add.reduceat(weights[features], cuts[:-1]) for _, features, cuts in self._parts()])
 
     def gathered(self, values: np.ndarray, width: int) -> np.ndarray:
         """Sum of ``values`` over the rows that have each feature."""
-        return np.bincount(self.features, np.repeat(values, np.diff(self.offsets)), minlength=width)
+        total = np.zeros(width)
+        for rows, features, cuts in self._parts():
+            total += np.bincount(features, np.repeat(values[rows], np.diff(cuts)), minlength=width)
+        return total
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
