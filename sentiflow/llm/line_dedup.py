@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentiflow.llm.frames import once, with_lowest
 from sentiflow.sources.workspace import materialize
 
-#: Shorter lines, such as headings, rules and brackets, are never removed.
+#: Shorter lines go only if they repeat exactly, since one word is a large part of them.
 MIN_WORDS = 5
 
 _BLOCK = 64
@@ -92,15 +92,20 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A line goes if an equal line stands earlier in the collection, by document
     id and line number, or if an earlier line differs from it by one word
     (``near`` is then true). Rows that share an id and a text count as one
-    document. Lines of fewer than ``min_words`` words stay. Rows without an id
-    or a text are neither changed nor compared.
+    document. Lines of fewer than ``min_words`` words are only compared for
+    equality, and blank lines stay. Rows without an id or a text are neither
+    changed nor compared.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text")).where("doc is not null and text is not null")
     lines = (
         texts.select("doc", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"[^ \t-\r]"))
         .withColumn("words", F.split("line", " "))
-        .where(F.size("words") >= min_words)
-        .select(F.struct("doc", "text_key", "line_no").alias("at"), F.struct(F.xxhash64("line"), F.xxhash64(F.lit("line"), "line")).alias("line_key"), _end_keys("words").alias("ends"))
+        .select(
+            F.struct("doc", "text_key", "line_no").alias("at"),
+            F.struct(F.xxhash64("line"), F.xxhash64(F.lit("line"), "line")).alias("line_key"),
+            F.when(F.size("words") >= min_words, _end_keys("words")).otherwise(F.array().cast("array<bigint>")).alias("ends"),
+        )
     )
     lines = materialize(lines, "lines")
     firsts = materialize(lines.groupBy("line_key").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("copies"), F.first("ends").alias("ends")), "distinct_lines")

@@ -21,7 +21,8 @@ def expected(rows):
     gone = set()
     for k, (doc, n, line) in enumerate(lines):
         words = line.split(" ")
-        if len(words) >= 5 and any(edits(words, e[2].split(" ")) <= 1 for e in lines[:k] if len(e[2].split(" ")) >= 5):
+        near = len(words) >= 5 and any(edits(words, e[2].split(" ")) <= 1 for e in lines[:k] if len(e[2].split(" ")) >= 5)
+        if line.strip() and (near or any(line == e[2] for e in lines[:k])):
             gone.add((doc, n))
     return {doc: None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (doc, n) not in gone) for doc, text in rows}
 
@@ -44,6 +45,12 @@ def test_matches_comparison_of_all_pairs(documents):
     assert got == expected(rows)
 
 
+def test_short_lines_go_only_if_equal(documents):
+    rows = [(1, "Contents\n\none two three\n速い茶色の狐が怠け者の犬を飛び越える"), (2, "Contents\n\none two four\n速い茶色の狐が怠け者の犬を飛び越える"), (3, "one two three\nContents")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(documents(rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\none two four", 2), 3: ("", 2)}
+
+
 def test_odd_rows(spark, documents):
     rows = [(1, "one two three four five"), (1, "one two three four five"), (None, "one two three four five"), (2, "one two three four five\nand more"), (3, None)]
     df = drop_repeated_lines(documents(rows).selectExpr("*", "'x' as lines_removed", "7 as line_no", "8 as doc"))
