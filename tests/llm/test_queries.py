@@ -49,3 +49,9 @@ def test_pipeline(spark, tables):
     rows = corpus_pipeline.run(spark, odd).collect()
     assert rows and len({r.doc_id for r in rows}) == len(rows) - 0
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_copies_leave_no_fragments(spark):
+    text = "Haanth.\n\na line of more than five words\nthe end"
+    docs = spark.createDataFrame([(i, text, len(text)) for i in range(3)], "doc_id long, text string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.drop_lines(spark, docs, "").collect()] == [(0, text, len(text))]
