@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from sentiflow.llm import queries
+from sentiflow.llm.mixing import mix_sources, size_weights
 
 PER_DOCUMENT = [queries.personal_data, queries.language_id, queries.quality_rules, queries.toxicity_scores, queries.byte_bpe, queries.line_dedup, queries.fingerprints, queries.source_mixing, queries.near_duplicates]
 
@@ -55,3 +56,10 @@ def test_copies_leave_no_fragments(spark):
     text = "Haanth.\n\na line of more than five words\nthe end"
     docs = spark.createDataFrame([(i, text, len(text)) for i in range(3)], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in corpus_pipeline.drop_lines(spark, docs, "").collect()] == [(0, text, len(text))]
+
+
+def test_encoded_documents_keep_their_place_in_the_mix(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "ab"[i % 5 == 0]) for i in range(100)], "doc_id long, text string, source string")
+    rows = corpus_pipeline.encode(spark, corpus_pipeline.mix(spark, docs, ""), "").collect()
+    expected = {r.doc_id: (r.mix_slot, r.mix_place) for r in mix_sources(docs, size_weights(docs)).collect()}
+    assert {r.doc_id: (r.mix_slot, r.mix_place) for r in rows} == expected and len(set(expected.values())) == 100
