@@ -112,3 +112,13 @@ def char_ngrams(points: np.ndarray, size: int, bits: int) -> np.ndarray:
     for k in range(size):
         total = total * np.uint64(0x100000001B3) + points[k : k + n].astype(np.uint64)
     return (mix(total) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def char_ngrams_by_size(points: np.ndarray, sizes: range, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size with the buckets of its n-grams in text order; a size is built from the one before."""
+    codes = points.astype(np.uint64)
+    total = np.zeros(len(codes), dtype=np.uint64)
+    for size in range(1, min(sizes.stop, len(codes) + 1)):
+        total = total[: len(codes) - size + 1] * np.uint64(0x100000001B3) + codes[size - 1 :]
+        if size in sizes:
+            yield size, (mix(total) >> np.uint64(64 - bits)).astype(np.int64)

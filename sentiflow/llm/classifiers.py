@@ -41,8 +41,8 @@ def presence(char_sizes: tuple[int, ...], word_sizes: tuple[int, ...], bits: int
     return features
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, features: Features, most: int) -> tuple[Rows, np.ndarray]:
-    """Features and labels of about ``most`` labelled documents, or all if there are fewer.
+def training_docs(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of about ``most`` labelled documents, or all if there are fewer.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and a
     ``label`` of 0 or 1, null labels count as missing. The choice depends on
@@ -51,6 +51,11 @@ def training_rows(docs: DataFrame, labels: DataFrame, features: Features, most:
     labels = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     share = min(1.0, most / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64(F.lit("training"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, features: Features, most: int) -> tuple[Rows, np.ndarray]:
+    """Features and labels of the ``training_docs``."""
 
     def extract(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -58,7 +63,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, features: Features, most:
             yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index("doc_id")), batch.column(batch.schema.get_field_index("label")), found], ["doc_id", "label", "features"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").mapInArrow(extract, f"doc_id {kind}, label double, features binary").toPandas()
+    rows = training_docs(docs, labels, most).mapInArrow(extract, f"doc_id {kind}, label double, features binary").toPandas()
     rows = rows.sort_values(["doc_id", "features"])
     if not len(rows):
         return Rows(np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)), np.zeros(0)

@@ -34,6 +34,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= r.p <= 1 for r in odd.select(toxicity(odd, weights).alias("p")).collect())
 
 
+def test_toxic_words_that_share_only_their_beginning(spark):
+    # Made-up insults that begin with the same seven letters; clean texts have words with the first and the last five of them.
+    def text(rng, bad):
+        start = ["zorkfac"] if bad else ["zorkf" + rng.choice("abd"), rng.choice("abd") + "rkfac"]
+        words = sentence(rng, "abcdefghij", 300).split() + [x + sentence(rng, "abcdefghij", 1) for x in start]
+        return " ".join(rng.sample(words, len(words)))
+
+    rows = labelled(spark, text)
+    train, test = rows.where("doc_id % 4 != 0"), rows.where("doc_id % 4 = 0")
+    weights = fit_toxicity(train.select("doc_id", "text"), train.select("doc_id", "label"))
+    assert accuracy(test, toxicity(test, weights)) > 0.9
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     weights = fit_toxicity(docs, spark.createDataFrame([(1, None)], "doc_id long, label int"))
