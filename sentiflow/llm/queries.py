@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,10 @@ from sentiflow.llm.near_duplicates import near_duplicate_classes
 from sentiflow.llm.personal_data import KINDS, fit_tagger
 from sentiflow.llm.personal_data import personal_data as find_personal_data
 from sentiflow.llm.quality import LEAST_PROBABILITY, fails_rules, fit_quality, good_quality, text_counts
+from sentiflow.llm.token_files import read_token_ids, write_token_ids
 from sentiflow.llm.toxicity import fit_toxicity, toxicity
 from sentiflow.llm.warc import read_warc, write_warc
+from sentiflow.llm.word_bpe import word_token_ids
 from sentiflow.sources.tables import read_table
 from sentiflow.sources.workspace import fresh_output_dir, materialize
 
@@ -177,3 +180,25 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the lowest document id of its group of near copies."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+#: Closes every document in the token files.
+END_ID = 2
+
+
+def _ids_checksums(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        lists = batch.column(2)
+        ids, lengths = lists.flatten().to_numpy().astype("<u4", copy=False), lists.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(lengths)
+        sums = [zlib.crc32(ids[end - n : end]) for end, n in zip(ends, lengths, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lengths), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files by ascending document id, and read each document's place and checksum back."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    path = fresh_output_dir(spark, "token_files")
+    write_token_ids(word_token_ids(ordered, END_ID), path, id_bytes=2)
+    return read_token_ids(spark, path).mapInArrow(_ids_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
