@@ -21,6 +21,7 @@ from sentiflow.llm.near_duplicates import near_duplicate_classes
 from sentiflow.llm.personal_data import KINDS, fit_tagger
 from sentiflow.llm.personal_data import personal_data as find_personal_data
 from sentiflow.llm.quality import LEAST_PROBABILITY, fails_rules, fit_quality, good_quality, text_counts
+from sentiflow.llm.token_alignment import align_tokens, pair_counts, score_links
 from sentiflow.llm.token_files import read_token_ids, write_token_ids
 from sentiflow.llm.toxicity import fit_toxicity, toxicity
 from sentiflow.llm.warc import read_warc, write_warc
@@ -202,3 +203,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_output_dir(spark, "token_files")
     write_token_ids(word_token_ids(ordered, END_ID), path, id_bytes=2)
     return read_token_ids(spark, path).mapInArrow(_ids_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its linked ids are over all documents."""
+    aligned = materialize(align_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text")), "aligned_tokens")
+    return score_links(aligned, pair_counts(aligned))
