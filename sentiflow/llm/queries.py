@@ -21,6 +21,7 @@ from sentiflow.llm.near_duplicates import near_duplicate_classes
 from sentiflow.llm.personal_data import KINDS, fit_tagger
 from sentiflow.llm.personal_data import personal_data as find_personal_data
 from sentiflow.llm.quality import LEAST_PROBABILITY, fails_rules, fit_quality, good_quality, text_counts
+from sentiflow.llm.source_divergence import source_divergence
 from sentiflow.llm.token_alignment import align_tokens, pair_counts, score_links
 from sentiflow.llm.token_files import read_token_ids, write_token_ids
 from sentiflow.llm.toxicity import fit_toxicity, toxicity
@@ -209,3 +210,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how common its linked ids are over all documents."""
     aligned = materialize(align_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text")), "aligned_tokens")
     return score_links(aligned, pair_counts(aligned))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that mark each source."""
+    return source_divergence(read_table(spark, tables_dir, "documents").select("lang", "source", "text"))
