@@ -89,7 +89,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np
     start = np.repeat(offsets[:-1], count)
     index = np.arange(n)
     total = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         term = np.zeros(n, dtype=np.uint64)
         term[: n - k] = hashes[k:] * _POWER[k]
         term[index + k >= end] = 0

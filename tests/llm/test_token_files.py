@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow.fs as fs
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from sentiflow.llm.elias_fano import EliasFano
 from sentiflow.llm.token_files import TokenFile, read_token_ids, write_token_ids
 from sentiflow.llm.word_bpe import word_token_ids
 
-ODD_TEXTS = [None, "", " ", "\n\n", "It's  a\ttest.\nNew line", "don't DON'T", "héé́ ÀB c　d", "a <|endoftext|> b", "x" * 30_000, "word " * 30_000, "日本語のテキスト", "\x1c\x1f \x85 z", "12 345"]
+ODD_TEXTS = [None, "", " ", "\n\n", "It's  a\ttest.\nNew line", "don't DON'T", "héé́ ÀB c　d", "a <|endoftext|> b", "x" * 30_000, "word " * 30_000, "日本語のテキスト", "\x1c\x1f \x85 z", "12 345", "Ünï*** ß, l'été. word<|endoftext|>!? ²a º ×÷ Straße_x a<| ABC'S"]
 
 
 @given(st.lists(st.integers(-(2**62), 2**62)).map(sorted), st.data())
@@ -44,6 +45,16 @@ def test_words_are_encoded_as_the_tokenizer_encodes_whole_texts(spark, documents
     assert {r.doc_id: r.token_ids for r in word_token_ids(docs, end_id=7).collect()} == expected
 
 
+def test_words_of_real_texts(data_root):
+    from sentiflow.llm.word_bpe import WordEncoder
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), None)
+    texts = pq.read_table(os.path.join(data_root, "sf0.001", "documents.parquet"))["text"].combine_chunks()
+    plain = encoder._tokenizer.encode_batch([text or "" for text in texts.to_pylist()], add_special_tokens=False)
+    assert encoder.encode(texts).to_pylist() == [found.ids for found in plain]
+
+
 def test_documents_come_back_with_their_places(spark, tmp_path):
     rows = [(None, [9]), (None, []), (-5, [1, 2]), (3, None), (3, [70_000]), (8, list(range(100)))]
     docs = spark.createDataFrame(rows, "doc_id long, token_ids array<int>").withColumnRenamed("doc_id", "doc_id")
