@@ -10,7 +10,7 @@ import os
 import pytest
 
 import oracle
-from sentiflow.plans import bayes, count_files, exports, feed, hourly_repair, labelled, lexicon, pairs, timeline, topics
+from sentiflow.plans import bayes, count_files, exports, feed, history, hourly_repair, labelled, lexicon, pairs, timeline, topics
 
 CASES = [
     (exports.drop_marked_lines, exports.DROP_MARKED_LINES_SQL),
@@ -68,6 +68,7 @@ CASES = [
     (timeline.weekly_word_trend, timeline.WEEKLY_WORD_TREND_SQL),
     (timeline.late_arrival_report, timeline.LATE_ARRIVAL_REPORT_SQL),
     (hourly_repair.hourly_count_repair, hourly_repair.HOURLY_COUNT_REPAIR_SQL),
+    (history.lookup_as_of_request, history.LOOKUP_AS_OF_REQUEST_SQL),
     (timeline.emerging_words, timeline.EMERGING_WORDS_SQL),
     (pairs.bigram_counts, pairs.BIGRAM_COUNTS_SQL),
     (pairs.word_cooccurrence, pairs.WORD_COOCCURRENCE_SQL),
