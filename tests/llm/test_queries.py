@@ -6,7 +6,7 @@ import corpus_pipeline
 from sentiflow.llm import queries
 from sentiflow.llm.mixing import mix_sources, size_weights
 
-PER_DOCUMENT = [queries.personal_data, queries.language_id, queries.quality_rules, queries.toxicity_scores, queries.byte_bpe, queries.line_dedup, queries.fingerprints, queries.source_mixing, queries.near_duplicates]
+PER_DOCUMENT = [queries.personal_data, queries.language_id, queries.quality_rules, queries.toxicity_scores, queries.byte_bpe, queries.line_dedup, queries.fingerprints, queries.source_mixing, queries.near_duplicates, queries.token_files, queries.token_alignment]
 
 
 @pytest.fixture(scope="module")
