@@ -14,12 +14,9 @@ file sinks (with their metadata log) for appended rows, and
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentiflow.operators import cleaning as CL
 from sentiflow.operators import counts as C
@@ -102,44 +99,24 @@ def stream_word_counts(spark: SparkSession, source_dir: str, out_dir: str, files
     return table.read()
 
 
-def first_deliveries_stream(feed: DataFrame) -> DataFrame:
-    """Streaming first delivery per ``tweet_id``.
-
-    A post id is remembered in the state store once emitted, so later
-    deliveries, edited or not, are dropped. Within one micro-batch the
-    earliest delivery wins, which the built-in streaming de-duplication
-    cannot guarantee, hence a small stateful function per post id. It is
-    defined here, not at module level, so that it is shipped to the Python
-    workers by value and they need not import this package.
-    """
-
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if not b.empty]
-        if state.exists or not parts:
-            return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if rows.empty:
-            return
-        state.update((True,))
-        yield rows.loc[[rows["ingested_at"].idxmin()]]
-
-    return feed.groupBy("tweet_id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def stream_dedup_feed(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Pass on each post's first delivery, appending to ``<out_dir>/first``.
 
-    The sink is a file sink, so it can in turn be read as a stream.
+    Each batch is reduced to the earliest delivery of every post, written to
+    ``<out_dir>/earliest``, and passed on at once through Spark's streaming
+    de-duplication, whose state holds the post ids seen so far. A batch that
+    is repeated after a stop writes the same deliveries again, which that
+    state drops. The result is a file sink, so it can in turn be read as a
+    stream.
     """
-    feed = _source(spark, source_dir, FEED_SCHEMA, files_per_batch)
-    sink = os.path.join(out_dir, "first")
-    _run_to_file_sink(first_deliveries_stream(feed), sink, _checkpoint(out_dir))
+    earliest, sink = os.path.join(out_dir, "earliest"), os.path.join(out_dir, "first")
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        FD.first_deliveries(batch).select(*batch.columns).write.mode("append").parquet(earliest)
+        known = _source(spark, earliest, FEED_SCHEMA, None).dropDuplicates(["tweet_id"])
+        _run_to_file_sink(known, sink, _checkpoint(out_dir, "first_checkpoint"))
+
+    _run_foreach_batch(_source(spark, source_dir, FEED_SCHEMA, files_per_batch), pass_on, _checkpoint(out_dir), mode="append")
     return spark.read.parquet(sink)
 
 

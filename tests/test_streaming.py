@@ -55,6 +55,18 @@ def test_first_delivery_wins_within_and_across_batches(spark, tmp_out):
     assert got == {1: "first", 2: None, 3: "new"}
 
 
+def test_repeated_batches_add_no_deliveries(spark, tmp_out):
+    src, out = os.path.join(tmp_out, "src"), os.path.join(tmp_out, "out")
+    for day in (5, 6, 7):  # every post comes again each day, edited, two days' files at a time
+        _arrive(spark, src, day, [(i, i, "g", "Positive", f"day {day}", _t(5, 9), _t(day, i)) for i in range(day, day + 4)] * 2, FEED)
+    expected = {5: "day 5", 6: "day 5", 7: "day 5", 8: "day 5", 9: "day 6", 10: "day 7"}
+    assert sorted((r.tweet_id, r.text) for r in jobs.stream_dedup_feed(spark, src, out, 2).collect()) == sorted(expected.items())
+    # A stop after a batch was written but before its progress was noted leaves its rows behind.
+    spark.read.schema(FEED).parquet(os.path.join(src, "arrival=00005")).write.mode("append").parquet(os.path.join(out, "earliest"))
+    _arrive(spark, src, 8, [(11, 1, "g", None, "new", None, _t(8, 1))], FEED)
+    assert sorted((r.tweet_id, r.text) for r in jobs.stream_dedup_feed(spark, src, out).collect()) == sorted((expected | {11: "new"}).items())
+
+
 def test_windowed_counts_drop_late_posts(spark, tmp_out):
     first = os.path.join(tmp_out, "first")
     _arrive(spark, first, 0, [
