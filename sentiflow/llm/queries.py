@@ -37,7 +37,7 @@ def id_hash(modulus: int) -> Column:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document: counts and digest of the plain forms, and all spans."""
+    """Personal data and secrets in every document: counts and digest of the plain forms, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = docs.select("doc_id", find_personal_data(docs, fit_tagger(docs)).alias("found"))
 

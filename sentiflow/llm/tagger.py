@@ -1,9 +1,10 @@
 """A character tagger: bidirectional LSTM with CRF transitions, trained in numpy.
 
-Texts are read in overlapping windows around digits and ``@`` signs, since every
-labelled kind of span has one. Each window is decoded as a whole, but only the
-tags of its middle are used; the middles of neighbouring windows meet, and the
-joined tags of a text give its spans. Tags are 0 for outside, ``1 + 2k`` for the
+Texts are read in windows around digits and ``@`` signs, since every labelled
+kind of span has one. Neighbouring windows overlap by half. Where they do, a
+character's scores are the mean of both, weighted by its distance from the
+windows' edges. Each unbroken run of windows is then decoded in one piece, so a
+span is never cut at a window's edge. Tags are 0 for outside, ``1 + 2k`` for the
 first and ``2 + 2k`` for a further character of kind ``k``.
 """
 
@@ -109,7 +110,7 @@ class Tagger:
         return {name: value / rows for name, value in found.items()}
 
     @staticmethod
-    def fit(windows: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = 400, rows: int = 64, rate: float = 0.02) -> Tagger:
+    def fit(windows: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = 600, rows: int = 64, rate: float = 0.02) -> Tagger:
         """Train on windows and tags of shape (row, WINDOW), with Adam steps on random rows.
 
         Without windows the tagger finds nothing.
@@ -133,18 +134,28 @@ class Tagger:
                 model.parameters[name] = (model.parameters[name] - pace * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
         return model
 
-    def decode(self, windows: np.ndarray) -> np.ndarray:
-        """The likeliest tags of each window as a whole."""
-        scores, _ = self._emissions(windows)
-        best, origins = scores[0], []
-        for t in range(1, len(scores)):
-            reached = best[:, :, None] + self.parameters["moves"]
-            origins.append(reached.argmax(axis=1))
-            best = reached.max(axis=1) + scores[t]
-        tags = [best.argmax(axis=1)]
-        for origin in reversed(origins):
-            tags.append(np.take_along_axis(origin, tags[-1][:, None], 1)[:, 0])
-        return np.stack(tags[::-1], axis=1)
+    def decode(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The likeliest tags of each run of characters, one run after another.
+
+        ``scores`` holds the runs' tag scores in the same order. All runs are
+        stepped through together, the longest first, so that those still going
+        on are always the first rows.
+        """
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        going = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+        best, origins = scores[starts], np.zeros(scores.shape, dtype=np.uint8)
+        for t in range(1, lengths[0]):
+            n = going[t]
+            reached = best[:n, :, None] + self.parameters["moves"]
+            origins[starts[:n] + t] = reached.argmax(axis=1)
+            best[:n] = reached.max(axis=1) + scores[starts[:n] + t]
+        tags, last = np.zeros(len(scores), dtype=np.uint8), best.argmax(axis=1).astype(np.uint8)
+        for t in range(lengths[0] - 1, -1, -1):
+            at = starts[: going[t]] + t
+            tags[at] = last[: going[t]]
+            last[: going[t]] = origins[at, tags[at]]
+        return tags
 
     @staticmethod
     def blocks(points: np.ndarray) -> np.ndarray:
@@ -159,31 +170,54 @@ class Tagger:
         padded = np.concatenate([np.zeros(CONTEXT, dtype=values.dtype), values, np.zeros(WINDOW, dtype=values.dtype)])
         return padded[blocks[:, None] * BLOCK + np.arange(WINDOW)]
 
+    def _run_scores(self, windows: np.ndarray, run: np.ndarray, at_once: int) -> np.ndarray:
+        """Tag scores of every character of the runs; ``run`` numbers the run of each window.
+
+        A run of n windows has n + 1 halves: each window adds to two of them.
+        """
+        halves = np.zeros((len(windows) + run[-1] + 1, BLOCK, len(self.parameters["moves"])), dtype=np.float32)
+        weights = np.zeros((len(halves), BLOCK, 1), dtype=np.float32)
+        rising = ((np.arange(BLOCK, dtype=np.float32) + 0.5) / BLOCK)[:, None]
+        for a in range(0, len(windows), at_once):
+            scores = self._emissions(windows[a : a + at_once])[0].transpose(1, 0, 2)
+            first = np.arange(a, a + len(scores)) + run[a : a + at_once]
+            for half, weight, part in ((first, rising, scores[:, :BLOCK]), (first + 1, rising[::-1], scores[:, BLOCK:])):
+                halves[half] += weight * part
+                weights[half] += weight
+        return (halves / weights).reshape(-1, halves.shape[2])
+
     def spans(self, texts: list[str], at_once: int = 4096) -> Iterator[list[tuple[int, int, int]]]:
         """(start, kind, end) of the spans in each text, in order."""
-        points = [code_points(text) for text in texts]
-        blocks = [self.blocks(x) for x in points]
-        tags = [np.zeros(0, dtype=np.int64)] * len(texts)
-        todo, size = [], 0
-        for k, found in enumerate(blocks):
-            if len(found):
-                todo.append(k)
-                size += len(found)
-            if todo and (size >= at_once or k == len(blocks) - 1):
-                windows = np.concatenate([self.windows(points[j], blocks[j]) for j in todo])
-                middles = np.concatenate([self.decode(windows[a : a + at_once])[:, CONTEXT : CONTEXT + BLOCK] for a in range(0, len(windows), at_once)])
-                for j, part in zip(todo, np.split(middles, np.cumsum([len(blocks[j]) for j in todo])[:-1]), strict=True):
-                    tags[j] = part
-                todo, size = [], 0
-        for x, found, part in zip(points, blocks, tags, strict=True):
-            yield self._joined(len(x), found, part)
+        held, size = [], 0
+        for text in texts:
+            points = code_points(text)
+            held.append((points, self.blocks(points)))
+            size += len(held[-1][1])
+            if size >= at_once:
+                yield from self._spans(held, at_once)
+                held, size = [], 0
+        yield from self._spans(held, at_once)
+
+    def _spans(self, texts: list[tuple[np.ndarray, np.ndarray]], at_once: int) -> Iterator[list[tuple[int, int, int]]]:
+        counts = np.array([len(blocks) for _, blocks in texts], dtype=np.int64)
+        if not counts.sum():
+            yield from ([] for _ in texts)
+            return
+        blocks, text = np.concatenate([b for _, b in texts]), np.repeat(np.arange(len(texts)), counts)
+        begins = np.concatenate([[True], (np.diff(blocks) != 1) | (np.diff(text) != 0)])
+        run = np.cumsum(begins) - 1
+        lengths = (np.bincount(run) + 1) * BLOCK
+        tags = self.decode(self._run_scores(np.concatenate([self.windows(*x) for x in texts if len(x[1])]), run, at_once), lengths)
+        at = np.arange(len(tags)) + np.repeat(blocks[begins] * BLOCK - CONTEXT - (np.cumsum(lengths) - lengths), lengths)
+        cuts = np.searchsorted(np.repeat(text[begins], lengths), np.arange(len(texts) + 1))
+        for (points, _), a, b in zip(texts, cuts[:-1], cuts[1:], strict=True):
+            yield self._joined(len(points), at[a:b], tags[a:b].astype(np.int64))
 
     @staticmethod
-    def _joined(length: int, blocks: np.ndarray, middles: np.ndarray) -> list[tuple[int, int, int]]:
-        if not len(blocks):
-            return []
-        at, tag = (blocks[:, None] * BLOCK + np.arange(BLOCK)).reshape(-1), middles.reshape(-1)
-        at, tag = at[(tag > 0) & (at < length)], tag[(tag > 0) & (at < length)]
+    def _joined(length: int, at: np.ndarray, tag: np.ndarray) -> list[tuple[int, int, int]]:
+        """The spans of a text from the tags of some of its characters."""
+        used = (tag > 0) & (at >= 0) & (at < length)
+        at, tag = at[used], tag[used]
         if not len(at):
             return []
         kind = (tag - 1) // 2
