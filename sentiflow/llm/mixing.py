@@ -9,7 +9,9 @@ of slots, as long as it has blocks left.
 
 The weights are whole parts, so the order of the sources repeats after
 ``cycle`` slots. One cycle is worked out, and each block finds its slot from it
-without knowing the other blocks.
+without knowing the other blocks. Sources of equal weight have the same starts
+and due slots and take turns, so a slot is given to one of the distinct weights,
+of which a cycle has few, however many sources there are.
 """
 
 from __future__ import annotations
@@ -17,31 +19,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiflow.llm.frames import once
 from sentiflow.sources.workspace import materialize
 
-#: Slots of a cycle when the weights follow the sources' sizes.
-CYCLE = 1000
+#: Least number of slots of a cycle when the weights follow the sources' sizes, in all and for each source.
+CYCLE, CYCLE_PER_SOURCE = 1000, 10
+
+#: Slots that are listed together while a cycle is worked out.
+_STRETCH = 1000
 
 
 def size_weights(docs: DataFrame, source_column: str = "source", power: float = 0.7, cycle: int = CYCLE) -> DataFrame:
     """``source`` and ``parts`` with weights in proportion to a power of the sources' sizes.
 
     A power below one gives small sources a larger share than they have.
-    Every source gets one part at least; a null source counts as a source.
+    Every source gets one part at least; a null source counts as a source. The
+    cycle grows with the number of sources, so that large ones keep their share.
     """
     sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.pow(F.count(F.lit(1)).cast("double"), F.lit(power)).alias("share"))
-    total = F.sum("share").over(Window.partitionBy(F.lit(1)))
-    return sizes.select("source", F.greatest(F.lit(1), F.round(F.col("share") * cycle / total)).cast("int").alias("parts"))
+    every = Window.partitionBy(F.lit(1))
+    slots = F.greatest(F.lit(cycle), CYCLE_PER_SOURCE * F.count(F.lit(1)).over(every))
+    return sizes.select("source", F.greatest(F.lit(1), F.round(F.col("share") * slots / F.sum("share").over(every))).cast("int").alias("parts"))
 
 
-def _next_source(parts: Column, placed: Column, slot: Column, cycle: Column) -> Column:
-    """Number of the source whose next block may start by ``slot`` and is due first."""
-    due = F.zip_with(
-        parts,
-        placed,
-        lambda p, k: F.when(F.floor(k * cycle / p) <= slot, F.ceil((k + 1) * cycle / p)),
-    )
-    return F.array_position(due, F.array_min(due)).cast("int") - 1
+def _next_weight(placed: Column, slot: Column) -> Column:
+    """Number of the weight whose next block may start by ``slot`` and is due first."""
+
+    def due(weight: Column, blocks: Column) -> Column:
+        turn = F.floor(blocks / weight["members"])
+        return F.when(F.floor(turn * F.col("cycle") / weight["parts"]) <= slot, F.ceil((turn + 1) * F.col("cycle") / weight["parts"]))
+
+    return once(F.zip_with("weights", placed, due), lambda slots: F.array_position(slots, F.array_min(slots)).cast("int") - 1)
 
 
 def cycle_slots(weights: DataFrame) -> DataFrame:
@@ -49,17 +57,28 @@ def cycle_slots(weights: DataFrame) -> DataFrame:
 
     Sources without a positive weight are left out.
     """
-    ordered = weights.where("parts > 0").groupBy().agg(F.array_sort(F.collect_list(F.struct(F.col("source").isNull().alias("unnamed"), "source", F.col("parts").cast("long").alias("parts")))).alias("sources"))
-    ordered = ordered.select("sources", F.col("sources.parts").alias("parts"), F.aggregate("sources.parts", F.lit(0).cast("long"), lambda a, b: a + b).alias("cycle")).where("cycle > 0")
-    start = F.struct(F.transform("parts", lambda p: F.lit(0).cast("long")).alias("placed"), F.array().cast("array<int>").alias("order"))
+    sources = weights.where("parts > 0").select("source", F.col("parts").cast("long").alias("parts"))
+    members = sources.withColumn("member", F.row_number().over(Window.partitionBy("parts").orderBy(F.col("source").asc_nulls_last())) - 1)
+    counted = sources.groupBy("parts").agg(F.count(F.lit(1)).alias("members"))
+    one = counted.groupBy().agg(F.array_sort(F.collect_list(F.struct("parts", "members"))).alias("weights"), F.sum(F.col("parts") * F.col("members")).alias("cycle")).where("cycle > 0")
+    none = F.array().cast("array<int>")
 
     def place(state: Column, slot: Column) -> Column:
-        chosen = F.transform(F.array(_next_source(F.col("parts"), state["placed"], slot, F.col("cycle"))), lambda s: F.struct(F.transform(state["placed"], lambda k, i: F.when(i == s, k + 1).otherwise(k)).alias("placed"), F.concat(state["order"], F.array(s)).alias("order")))
-        return chosen[0]
+        return once(
+            _next_weight(state["placed"], slot),
+            lambda chosen: F.struct(F.transform(state["placed"], lambda k, i: F.when(i == chosen, k + 1).otherwise(k)).alias("placed"), F.concat(state["order"], F.array(chosen)).alias("order")),
+        )
+
+    def stretch(state: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + _STRETCH, F.col("cycle")) - 1)
+        return F.aggregate(slots, F.struct(state["placed"].alias("placed"), none.alias("order")), place, lambda end: F.struct(end["placed"].alias("placed"), F.concat(state["orders"], F.array(end["order"])).alias("orders")))
 
-    plan = ordered.select("sources", "cycle", F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("cycle") - 1), start, place)["order"].alias("order"))
-    slots = plan.select("sources", "cycle", F.posexplode("order").alias("slot", "number")).groupBy("sources", "cycle", "number").agg(F.array_sort(F.collect_list("slot")).alias("slots"))
-    return slots.select(F.get("sources", F.col("number"))["source"].alias("source"), F.size("slots").alias("parts"), "cycle", "slots")
+    start = F.struct(F.transform("weights", lambda w: F.lit(0).cast("long")).alias("placed"), F.array().cast("array<array<int>>").alias("orders"))
+    orders = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("cycle") - 1, F.lit(_STRETCH).cast("long")), start, stretch)["orders"]
+    order = materialize(one.select("weights", "cycle", F.posexplode(F.flatten(orders)).alias("slot", "number")).select(F.get("weights", F.col("number")).alias("weight"), "cycle", "slot"), "cycle_order")
+    turn = F.row_number().over(Window.partitionBy("weight.parts").orderBy("slot")) - 1
+    turns = order.select(F.col("weight.parts").alias("parts"), (turn % F.col("weight.members")).cast("int").alias("member"), "cycle", "slot")
+    return turns.join(members, ["parts", "member"]).groupBy("source", "parts", "cycle").agg(F.array_sort(F.collect_list("slot")).alias("slots"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, block_size: int = 16, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
@@ -75,8 +94,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_size: int = 16, id_co
     """
     spark = docs.sparkSession
     slots = materialize(cycle_slots(weights).withColumnsRenamed({"source": "_name", "parts": "_parts", "cycle": "_cycle", "slots": "_slots"}), "source_slots")
+    # Pieces are ranges of the order, so their number has no effect on the result.
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.drop("mix_slot", "mix_place").withColumn("_order", F.xxhash64(F.lit("mix"), id_column)).withColumn("_piece", F.pmod("_order", F.lit(pieces)).cast("int"))
+    rows = docs.drop("mix_slot", "mix_place").withColumn("_order", F.xxhash64(F.lit("mix"), id_column)).withColumn("_piece", F.floor((F.col("_order") / 2.0**64 + 0.5) * pieces).cast("int"))
     counts = materialize(rows.groupBy(F.col(source_column).alias("_source"), F.col("_piece").alias("_counted")).agg(F.count(F.lit(1)).alias("_count")), "source_pieces")
     before = F.coalesce(F.sum("_count").over(Window.partitionBy("_source").orderBy("_counted").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = materialize(
