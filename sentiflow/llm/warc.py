@@ -8,19 +8,26 @@ which ``read_warc`` does.
 
 Writing makes one file for each task and, at the end, a list of the files that
 belong to the result, so files of failed or repeated tasks are never read.
-Payloads are stored with gzip content encoding. Digests and lengths in the
-headers are those of the decoded payload. Paths may be on any file system that
-pyarrow knows.
+Payloads of responses are stored with gzip content encoding. Digests and
+lengths in the headers are those of the decoded payload. Paths may be on any
+file system that pyarrow knows.
+
+Archives of other programs are read too: HTTP headers are taken off, chunked and
+compressed bodies are decoded, and SHA-1 digests in base 32 are given in hex.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -47,17 +54,63 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+_IDS = ("record_id", "refers_to")
+
+#: What would end a header line early, or be lost at its ends.
+_UNSAFE = re.compile(r"[\x00-\x1f\x7f]|^ +| +$")
+
+
 def _record(row: dict) -> bytes:
-    """The bytes of one record; only responses carry their payload."""
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    body = b""
-    if row["record_type"] == "response":
-        body = gzip.compress(row["payload"] or b"", 6, mtime=0)
-        http += b"Content-Encoding: gzip\r\nContent-Length: %d\r\n" % len(body)
-    values = row | {"payload_digest": f"sha1:{row['payload_digest']}"}
-    lines = ["WARC/1.1", *(f"{header}: {quote(str(values[name]), safe=':/?#[]@!$&()*+,;=~')}" for name, header in _HEADERS.items() if row[name] is not None)]
-    lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + 2 + len(body)}"]
-    return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + b"\r\n" + body + b"\r\n\r\n"
+    """The bytes of one record: a response as an HTTP message, a revisit without payload, others as they are."""
+    body, http, kind = row["payload"] or b"", b"", "application/octet-stream"
+    if row["record_type"] in ("response", "revisit"):
+        kind, http = "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+        body = gzip.compress(body, 6, mtime=0) if row["record_type"] == "response" else b""
+        if row["record_type"] == "response":
+            http += b"Content-Encoding: gzip\r\nContent-Length: %d\r\n" % len(body)
+        http += b"\r\n"
+    values = row | {name: f"<{row[name]}>" for name in _IDS} | {"payload_digest": f"sha1:{row['payload_digest']}"}
+    lines = ["WARC/1.1", *(f"{header}: {_UNSAFE.sub(lambda m: quote(m[0]), str(values[name]))}" for name, header in _HEADERS.items() if row[name] is not None)]
+    lines += [f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}", f"Content-Type: {kind}", f"Content-Length: {len(http) + len(body)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + body + b"\r\n\r\n"
+
+
+def _header_value(name: str, headers: dict[str, str]) -> str | None:
+    """A column's value from the headers of a record."""
+    value = headers.get(_HEADERS[name].lower())
+    if value and name in (*_IDS, "target_uri") and value[0] + value[-1] == "<>":
+        return value[1:-1]
+    if value and name == "payload_digest" and value.lower().startswith("sha1:"):
+        digest = value[5:]
+        return base64.b32decode(digest.upper()).hex() if re.fullmatch("[A-Za-z2-7]{32}", digest) else digest
+    return value
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The body of a chunked HTTP message; as it is if it holds no chunks, since some programs join them before."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return body
+
+
+def _decoded(body: bytes, headers: dict[str, str]) -> bytes:
+    """The content of an HTTP message; what cannot be decoded stays as it is stored."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    encoding = headers.get("content-encoding", "").lower()
+    try:
+        if encoding in ("gzip", "x-gzip"):
+            return gzip.decompress(body)
+        if encoding == "deflate":
+            return zlib.decompress(body, zlib.MAX_WBITS if body[:1] == b"\x78" else -zlib.MAX_WBITS)
+    except (OSError, EOFError, zlib.error):
+        pass
+    return body
 
 
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -67,7 +120,7 @@ def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
         if not line:
             break
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        found[name.lower()] = value.strip()
+        found[name.strip().lower()] = value.strip(" \t")
     return found
 
 
@@ -124,17 +177,15 @@ class WarcReader(DataSourceReader):
             if not line.strip():
                 continue
             headers = _headers(stream)
-            row = {name: unquote(headers[header.lower()]) if header.lower() in headers else None for name, header in _HEADERS.items()}
-            row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
+            row = {name: _header_value(name, headers) for name in _HEADERS}
             end = stream.tell() + int(headers["content-length"])
             if all(row[name] in values for name, values in self._wanted.items()):
                 payload = None
-                if row["record_type"] == "response":
-                    encoding = _headers(stream).get("content-encoding") if "application/http" in headers.get("content-type", "") else None
-                    payload = stream.read(end - stream.tell())
-                    payload = gzip.decompress(payload) if encoding == "gzip" else payload
-                size = row["payload_bytes"]
-                yield row | {"payload": payload, "payload_bytes": int(size) if size else len(payload or b"")}
+                if row["record_type"] != "revisit":
+                    http = _headers(stream) if "application/http" in headers.get("content-type", "") else {}
+                    payload = _decoded(stream.read(end - stream.tell()), http)
+                size = row["payload_bytes"] or (None if payload is None else len(payload))
+                yield row | {"payload": payload, "payload_bytes": None if size is None else int(size)}
             stream.seek(end)
 
 
@@ -182,14 +233,19 @@ class WarcDataSource(DataSource):
 def write_warc(records: DataFrame, path: str) -> None:
     """Add ``records``, with the columns of ``SCHEMA``, to the archives in a folder.
 
-    Rows of type ``response`` are stored with their payload, others without.
+    All rows but those of type ``revisit`` are stored with their payload, a null
+    one as empty. Control characters and outer spaces in header values are
+    percent-encoded, and come back so.
     """
     records.sparkSession.dataSource.register(WarcDataSource)
     records.select(*_COLUMNS).write.format("warc").mode("append").save(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives in a folder; an empty or new archive has no rows."""
+    """The records of all archives in a folder; an empty or new archive has no rows.
+
+    A revisit has no payload, and no length if its archive does not tell it.
+    """
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").load(path)
