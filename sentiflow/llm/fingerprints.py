@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.llm import batches
+from sentiflow.sources.workspace import materialize
 
 SIZE = 128
 
@@ -68,15 +69,17 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     true), the last run with one of the very first document, so every document
     finds its successor in its own partition.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
-    pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [k / pieces for k in range(1, pieces)]
-    bounds = sorted(set(rows.agg(F.percentile_approx("doc", F.array(*map(F.lit, shares)), F.lit(20 * pieces))).first()[0] or []))
-    run = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= F.col("doc"))) if bounds else F.lit(0)
-    rows = rows.withColumn("run", F.when(F.col("doc").isNull(), 0).otherwise(run))
-    found = sorted(rows.groupBy("run").agg(F.min("doc").alias("doc")).collect())
-    before = spark.createDataFrame([(found[k - 1].run, found[k].run, found[k].doc) for k in range(len(found))], f"earlier int, run int, doc {dict(rows.dtypes)['doc']}")
-    firsts = rows.join(F.broadcast(before), ["run", "doc"]).dropDuplicates(["run"]).select("doc", "text", F.col("earlier").alias("run"))
+    pieces = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.select("doc").where("doc is not null").repartitionByRange(pieces, "doc").withColumn("piece", F.spark_partition_id())
+    starts = materialize(ranged.groupBy("piece").agg(F.min("doc").alias("doc")).groupBy().agg(F.array_sort(F.collect_list("doc")).alias("starts")), "run_starts")
+
+    # One constant for all starts; a document finds its run among them by halving steps.
+    known = F.from_json(F.lit(starts.select(F.to_json("starts")).first()[0]), f"array<{dict(rows.dtypes)['doc']}>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(pieces.bit_length()))))
+    run = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("doc"), at + step).otherwise(at))
+    rows = rows.withColumn("run", F.greatest(F.lit(1), run))
+    before = starts.select(F.size("starts").alias("runs"), F.posexplode("starts").alias("earlier", "doc")).select("doc", F.when(F.col("earlier") == 0, F.col("runs")).otherwise(F.col("earlier")).alias("run"))
+    firsts = rows.drop("run").join(F.broadcast(before), "doc").dropDuplicates(["run"])
     both = rows.withColumn("copied", F.lit(False)).unionByName(firsts.withColumn("copied", F.lit(True)))
     return both.repartition("run").sortWithinPartitions("run", "copied", "doc")
