@@ -10,7 +10,7 @@ import os
 import pytest
 
 import oracle
-from sentiflow.plans import bayes, count_files, exports, feed, history, hourly_repair, labelled, lexicon, pairs, timeline, topics
+from sentiflow.plans import backtest, bayes, count_files, exports, feed, history, hourly_repair, labelled, lexicon, pairs, phrases, timeline, topics
 
 CASES = [
     (exports.drop_marked_lines, exports.DROP_MARKED_LINES_SQL),
@@ -77,6 +77,8 @@ CASES = [
     (lexicon.polarity_drift, lexicon.POLARITY_DRIFT_SQL),
     (bayes.naive_bayes_word_weights, bayes.NAIVE_BAYES_WORD_WEIGHTS_SQL),
     (bayes.naive_bayes_predictions, bayes.NAIVE_BAYES_PREDICTIONS_SQL),
+    (backtest.classifier_backtest, backtest.CLASSIFIER_BACKTEST_SQL),
+    (phrases.phrase_lookup, phrases.PHRASE_LOOKUP_SQL),
 ]
 
 
