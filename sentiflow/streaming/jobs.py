@@ -43,6 +43,9 @@ POLARITY_SCHEMA = (
 LATENESS = "2 hours"
 LATENESS_SECONDS = 2 * 3600
 
+#: Hours in a row that a topic must be mostly negative to raise an alert.
+ALERT_HOURS = 3
+
 
 def _source(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -221,6 +224,35 @@ def stream_trending_words(
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def negative_runs(first: DataFrame, hours: int = ALERT_HOURS) -> DataFrame:
+    """One row when a topic's posts have been mostly negative for ``hours`` hours in a row.
+
+    Closed hours are grouped again by overlapping windows that begin one hour
+    earlier. A run is new if that hour was not negative, so it is reported once,
+    as soon as its last needed hour is closed.
+    """
+    posts = FD.polar_posts(on_time_posts(first)).withColumn("topic", FD.normalised_topic("topic_name"))
+    hourly = posts.groupBy(F.window("posted_at", "1 hour").alias("hour"), "topic").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("sentiment") == "negative").alias("n_negative")
+    )
+    counts = F.struct(F.col("hour.start").alias("start"), "n_posts", "n_negative")
+    runs = hourly.where(F.col("n_negative") * 2 > F.col("n_posts")).groupBy(
+        F.window(F.window_time("hour"), f"{hours + 1} hours", "1 hour").alias("span"), "topic"
+    ).agg(F.collect_list(counts).alias("negative"))
+    total = lambda name: F.aggregate("negative", F.lit(0).cast("long"), lambda sum_, hour: sum_ + hour[name])
+    is_new = ~F.exists("negative", lambda hour: hour["start"] == F.col("span.start"))
+    return runs.where((F.size("negative") == hours) & is_new).select(
+        "topic", (F.col("span.start") + F.expr("INTERVAL 1 HOUR")).alias("started_at"), total("n_posts").alias("n_posts"), total("n_negative").alias("n_negative")
+    )
+
+
+def stream_negative_topic_alerts(spark: SparkSession, first_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Alerts on topics that stay mostly negative, each appended once to ``<out_dir>/alerts``."""
+    sink = os.path.join(out_dir, "alerts")
+    _run_to_file_sink(negative_runs(_source(spark, first_dir, FEED_SCHEMA, files_per_batch)), sink, _checkpoint(out_dir))
+    return spark.read.parquet(sink)
+
+
 def stream_polarity_upsert(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Per-word polarity kept up to date as count files arrive.
 

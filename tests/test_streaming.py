@@ -80,3 +80,28 @@ def test_windowed_counts_drop_late_posts(spark, tmp_out):
     got = sorted((r.window_start, r.window_end, r.sentiment, r.word, r.word_count) for r in windows.collect())
     assert got == [(_t(5, 9), _t(5, 10), "positive", "game", 1), (_t(5, 9), _t(5, 10), "positive", "good", 2)]
     assert F is not None
+
+
+def test_alert_is_raised_once_while_the_run_goes_on(spark, tmp_out):
+    src, out = os.path.join(tmp_out, "src"), os.path.join(tmp_out, "out")
+    ids = iter(range(1000))
+
+    def hour(topic, h, positive, negative, late=0):
+        labels = ["Positive"] * positive + [" negative"] * negative
+        return [(next(ids), 1, topic, label, None, _t(5, h, 30), _t(5, h, 40) + dt.timedelta(hours=late)) for label in labels]
+
+    def alerts():
+        return sorted((r.topic or "", r.started_at.hour, r.n_posts, r.n_negative) for r in jobs.stream_negative_topic_alerts(spark, src, out).collect())
+
+    # Topic a is negative from hour 1 on; b has an even hour between; c a gap; the fourth topic has no name.
+    rows = hour("a", 0, 2, 1) + hour(" A", 1, 0, 1) + hour("a", 2, 1, 2) + hour("a", 3, 1, 3) + hour("a", 2, 9, 0, late=5)
+    rows += hour("b", 1, 0, 2) + hour("b", 2, 0, 2) + hour("b", 3, 1, 1) + hour("b", 4, 0, 2) + hour("c", 1, 0, 1) + hour("c", 2, 0, 1) + hour("c", 4, 0, 1)
+    rows += hour(None, 1, 0, 1) + hour(None, 2, 0, 1) + hour(None, 3, 0, 1)
+    _arrive(spark, src, 0, rows, FEED)
+    assert alerts() == []  # hour 3 may still change
+    _arrive(spark, src, 1, hour("a", 4, 0, 1) + hour("a", 5, 0, 1) + hour("a", 6, 0, 1) + hour("a", 7, 0, 1), FEED)
+    raised = [("", 1, 3, 3), ("a", 1, 8, 6)]
+    assert alerts() == raised  # the run still goes on
+    _arrive(spark, src, 2, hour("a", 8, 3, 0) + hour("c", 9, 0, 1) + hour("c", 10, 0, 1) + hour("c", 11, 0, 1) + hour("d", 20, 1, 0), FEED)
+    assert alerts() == [*raised, ("c", 9, 3, 3)]
+    assert alerts() == [*raised, ("c", 9, 3, 3)]
