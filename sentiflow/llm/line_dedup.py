@@ -24,7 +24,7 @@ from sentiflow.sources.workspace import materialize
 #: Shorter lines go only if they repeat exactly, since one word is a large part of them.
 MIN_WORDS = 5
 
-_BLOCK = 64
+_BLOCK = 8
 
 
 def _end_keys(words: str) -> Column:
@@ -33,18 +33,20 @@ def _end_keys(words: str) -> Column:
     The number of words is the greatest power of two that is at most half of
     the longer line, which may have one word more than this one.
     """
-    keys = []
-    for longer in (f"size({words})", f"size({words}) + 1"):
-        size = f"shiftleft(1, length(bin({longer})) - 2)"
-        keys += [f"xxhash64('first', {size}, slice({words}, 1, {size}))", f"xxhash64('last', {size}, slice({words}, -{size}, {size}))"]
-    return F.expr(f"array_distinct(array({', '.join(keys)}))")
+    both_ends = lambda size: f"xxhash64('first', {size}, slice({words}, 1, {size})), xxhash64('last', {size}, slice({words}, -{size}, {size}))"
+    size, longer = (f"shiftleft(1, length(bin({n})) - 2)" for n in (f"size({words})", f"size({words}) + 1"))
+    return F.expr(f"if({size} = {longer}, array({both_ends(size)}), array({both_ends(size)}, {both_ends(longer)}))")
 
 
 def _leading_hashes(words: Column) -> Column:
-    """Hashes of the first 0, 1, ... n words; blocks keep the work of long lines low."""
+    """Hashes of the first 0, 1, ... n words; each block's hash goes on from the one before, so no word is read often."""
 
     def hashes(words: Column) -> Column:
-        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / _BLOCK).cast("int")), lambda b: F.xxhash64(F.slice(words, 1, b * _BLOCK)))
+        blocks = F.aggregate(
+            F.sequence(F.lit(0), F.floor(F.size(words) / _BLOCK).cast("int")),
+            F.array(F.lit(0).cast("long")),
+            lambda done, b: F.concat(done, F.array(F.xxhash64(F.get(done, b), F.slice(words, b * _BLOCK + 1, _BLOCK)))),
+        )
         return once(
             blocks,
             lambda done: F.transform(
