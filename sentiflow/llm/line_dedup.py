@@ -31,10 +31,10 @@ def _end_keys(words: str) -> Column:
     """Hashes of the line's first and last words, as many as any near line shares on one side.
 
     The number of words is the greatest power of two that is at most half of
-    the longer line, which may have one word more than this one.
+    the longer line, which may have one word more than this one; none for a single word.
     """
-    both_ends = lambda size: f"xxhash64('first', {size}, slice({words}, 1, {size})), xxhash64('last', {size}, slice({words}, -{size}, {size}))"
-    size, longer = (f"shiftleft(1, length(bin({n})) - 2)" for n in (f"size({words})", f"size({words}) + 1"))
+    both_ends = lambda size: f"xxhash64('first', {size}, slice({words}, 1, {size})), xxhash64('last', {size}, slice({words}, -greatest({size}, 1), {size}))"
+    size, longer = (f"shiftright(shiftleft(1, length(bin({n}))), 2)" for n in (f"size({words})", f"size({words}) + 1"))
     return F.expr(f"if({size} = {longer}, array({both_ends(size)}), array({both_ends(size)}, {both_ends(longer)}))")
 
 

@@ -15,13 +15,13 @@ def edits(a, b):
     return row[-1]
 
 
-def expected(rows):
+def expected(rows, min_words=5):
     lines = [(doc, n, line) for doc, text in rows if text is not None for n, line in enumerate(text.split("\n"))]
     lines.sort(key=lambda x: x[:2])
     gone = set()
     for k, (doc, n, line) in enumerate(lines):
         words = line.split(" ")
-        near = len(words) >= 5 and any(edits(words, e[2].split(" ")) <= 1 for e in lines[:k] if len(e[2].split(" ")) >= 5)
+        near = len(words) >= min_words and any(edits(words, e[2].split(" ")) <= 1 for e in lines[:k] if e[2].strip() and len(e[2].split(" ")) >= min_words)
         if line.strip() and (near or any(line == e[2] for e in lines[:k])):
             gone.add((doc, n))
     return {doc: None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (doc, n) not in gone) for doc, text in rows}
@@ -45,6 +45,14 @@ def test_matches_comparison_of_all_pairs(documents):
     assert got == expected(rows)
 
 
+def test_lines_of_any_length_can_be_compared(documents):
+    rng = random.Random(6)
+    lines = [" ".join(rng.choice("abcdefghijklmnop") for _ in range(rng.choice([2, 3, 3, 4, 4, 5]))) for _ in range(60)] + ["q", "r", "q r s t", "q r"]
+    rows = [(n, line) for n, line in enumerate(lines)]
+    for min_words in (1, 2, 3):
+        assert {r.doc_id: r.text for r in drop_repeated_lines(documents(rows), min_words=min_words).collect()} == expected(rows, min_words)
+
+
 def test_short_lines_go_only_if_equal(documents):
     rows = [(1, "Contents\n\none two three\n速い茶色の狐が怠け者の犬を飛び越える"), (2, "Contents\n\none two four\n速い茶色の狐が怠け者の犬を飛び越える"), (3, "one two three\nContents")]
     got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(documents(rows)).collect()}
