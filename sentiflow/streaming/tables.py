@@ -70,11 +70,15 @@ class UpsertTable:
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: rows of ``updates`` replace rows with the same key.
 
-        A row that ``keep`` rejects removes its key from the table.
+        A row that ``keep`` rejects removes its key from the table. The updates
+        are written first: the merge reads them twice, and the stream's state
+        would be read and saved again each time.
         """
 
         def write(attempt: str) -> None:
-            rows = updates.select(*[c.split()[0] for c in self.schema.split(",")])
+            path = self.tables.path("updates", batch_id, attempt)
+            updates.select(*[c.split()[0] for c in self.schema.split(",")]).write.parquet(path)
+            rows = self.tables.spark.read.schema(self.schema).parquet(path)
             merged = self.read().join(rows.select(*self.keys), list(self.keys), "left_anti").unionByName(rows if self.keep is None else rows.filter(self.keep))
             merged.write.parquet(self.tables.path("table", batch_id, attempt))
 
