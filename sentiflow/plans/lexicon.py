@@ -1,9 +1,8 @@
 """The count files as a lexicon: scoring posts and comparing with the feed.
 
 Scoring joins word occurrences to the count files' polarity table on the
-word. Occurrences are first reduced to one row per ``(post, word)``; the
-join is left to adaptive execution (broadcast of a small table, split of
-skewed partitions).
+word; the join is left to adaptive execution (broadcast of a small table,
+split of skewed partitions).
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions.text import content_word_array
 from sentiflow.operators import feed as FD
 from sentiflow.plans.count_files import WORD_POLARITY_SQL, files_word_polarity
 from sentiflow.plans.feed import (
@@ -31,22 +31,17 @@ def score_posts(posts: DataFrame, polarity: DataFrame) -> DataFrame:
 
     The polarity table is written first. Both sides of the join then come
     straight from a shuffle, so adaptive execution can split the partition of
-    a word that many posts use, or broadcast a small table.
+    a word that many posts use, or broadcast a small table. Occurrences are
+    joined as they are: grouping them by post and word first would keep nearly
+    every one of them in a task's memory. A post without words stays as one
+    row without a word.
     """
-    per_word = FD.post_words(posts, keep=("tweet_id",)).groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("_n"))
+    words = posts.select("tweet_id", F.explode_outer(content_word_array("text")).alias("word"))
     lexicon = materialize(polarity.select(F.col("word").alias("_w"), "positive_pct"), "lexicon")
-    known = per_word.join(lexicon, per_word["word"] == lexicon["_w"], "left").drop("_w")
-    is_known = F.col("positive_pct").isNotNull()
-    stats = known.groupBy("tweet_id").agg(
-        F.sum("_n").cast("int").alias("n_words"),
-        F.sum(F.when(is_known, F.col("_n")).otherwise(0)).cast("int").alias("n_known"),
-        F.sum(F.col("_n") * F.col("positive_pct")).alias("_pct_sum"),
-    )
-    scored = posts.select("tweet_id").join(stats, "tweet_id", "left").select(
-        "tweet_id",
-        F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.coalesce("n_known", F.lit(0)).alias("n_known"),
-        F.when(F.col("n_known") > 0, F.col("_pct_sum") / F.col("n_known")).alias("score"),
+    scored = words.join(lexicon, words["word"] == lexicon["_w"], "left").groupBy("tweet_id").agg(
+        F.count("word").cast("int").alias("n_words"),
+        F.count("positive_pct").cast("int").alias("n_known"),
+        F.avg("positive_pct").alias("score"),
     )
     return scored.withColumn(
         "lexicon_label",
@@ -67,11 +62,11 @@ def label_noise_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = posts.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("n_posts"), F.sum(F.when(F.col("sentiment") == "positive", 1).otherwise(-1)).alias("_side")
     )
-    counts = FD.post_words(posts, keep=("group_id",)).groupBy("group_id", "word").agg(F.count(F.lit(1)).alias("_n"))
+    uses = FD.post_words(posts, keep=("group_id",))
     lexicon = materialize(files_word_polarity(spark, tables_dir).select(F.col("word").alias("_w"), "positive_pct"), "lexicon")
-    words = counts.join(lexicon, counts["word"] == lexicon["_w"]).groupBy("group_id").agg(
-        F.sum(F.when(F.col("positive_pct") > 50, F.col("_n")).otherwise(0)).alias("n_positive_words"),
-        F.sum(F.when(F.col("positive_pct") < 50, F.col("_n")).otherwise(0)).alias("n_negative_words"),
+    words = uses.join(lexicon, uses["word"] == lexicon["_w"]).groupBy("group_id").agg(
+        F.count_if(F.col("positive_pct") > 50).alias("n_positive_words"),
+        F.count_if(F.col("positive_pct") < 50).alias("n_negative_words"),
     )
     margin = F.col("n_positive_words") - F.col("n_negative_words")
     return labels.join(words, "group_id").filter(F.signum("_side") * F.signum(margin) < 0).select(
