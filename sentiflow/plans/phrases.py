@@ -82,17 +82,19 @@ def phrase_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lookup request answered by the positive and negative posts that hold its words next to each other.
 
     Stop words and contractions count like any other words. Posts are only cut into
-    phrases of the lengths that were asked for (one number for each length).
+    phrases of the lengths that were asked for (one number for each length). A phrase
+    that a post repeats is dropped within the post, so that no task has to remember
+    which posts hold which phrases.
     """
     words = F.when(F.size(word_array("word")) > 0, word_array("word"))
     requests = materialize(read_table(spark, tables_dir, LOOKUP_REQUESTS).select("request_id", F.array_join(words, " ").alias("phrase"), F.size(words).alias("n_words")), "phrase_requests")
     lengths = sorted(r.n_words for r in requests.where("phrase is not null").select("n_words").distinct().collect())
 
-    posts = polar_current_posts(spark, tables_dir).select("tweet_id", "sentiment", word_array("text").alias("words")).where(F.size("words") > 0)
-    places = posts.select("tweet_id", "sentiment", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.size("words") - F.col("at"))
-    phrases = places.select("tweet_id", "sentiment", _runs_of("words", F.col("at"), fitting).alias("run")).select("tweet_id", "sentiment", "run.phrase")
-    asked = phrases.join(requests.select("phrase").distinct(), "phrase", "left_semi").distinct()
+    posts = polar_current_posts(spark, tables_dir).select("sentiment", word_array("text").alias("words")).where(F.size("words") > 0)
+    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.size("words"))
+    runs = F.transform(fitting, lambda n: F.transform(F.sequence(F.lit(1), F.size("words") - n + 1), lambda at: F.array_join(F.slice("words", at, n), " ")))
+    phrases = posts.select("sentiment", F.explode(F.array_distinct(F.flatten(runs))).alias("phrase"))
+    asked = phrases.join(requests.select("phrase").distinct(), "phrase", "left_semi")
     posts_with = lambda side: F.count_if(F.col("sentiment") == side).alias(f"{side}_posts")
     answers = asked.groupBy(F.col("phrase").alias("_phrase")).agg(posts_with("positive"), posts_with("negative"))
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 
-from sentiflow.plans import lexicon
+from sentiflow.plans import lexicon, phrases
 from sentiflow.streaming.jobs import COUNT_LINES_SCHEMA, FEED_SCHEMA, LOOKUP_REQUESTS_SCHEMA
 
 # All rows below are made up for the tests.
@@ -30,3 +30,11 @@ def test_scores(spark, tmp_path):
     scores = lexicon.tweet_polarity_score(spark, _tables(spark, tmp_path))
     assert not _groups_by_post_and("word", scores)
     assert sorted(map(tuple, scores.collect())) == [(1, 3, 2, 75.0, "positive"), (2, 1, 0, None, None), (3, 0, 0, None, None)]
+
+
+def test_phrases(spark, tmp_path, monkeypatch):
+    written, materialize = [], phrases.materialize
+    monkeypatch.setattr(phrases, "materialize", lambda df, job: written.append(df) or materialize(df, job))
+    answers = phrases.phrase_lookup(spark, _tables(spark, tmp_path))
+    assert not any(_groups_by_post_and("phrase", df) for df in written)
+    assert sorted(tuple(r)[:5] for r in answers.collect()) == [(1, "good", True, 1, 0), (2, "good game", True, 1, 0), (3, None, False, 0, 0)]
