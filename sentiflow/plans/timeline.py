@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentiflow.functions.text import word_array
 from sentiflow.operators import counts as C
 from sentiflow.operators import feed as FD
 from sentiflow.plans.feed import feed_current_posts, polar_current_posts
@@ -18,15 +19,15 @@ from sentiflow.sources.tables import TWEET_FEED, read_table
 LATE_AFTER_SECONDS = 3600
 
 
-def _dated_polar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _dated_polar_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = polar_current_posts(spark, tables_dir, columns=("posted_at", "text")).filter(F.col("posted_at").isNotNull())
-    posts = posts.withColumn("day", FD.utc_day("posted_at"))
-    return FD.post_words(posts, keep=("tweet_id", "day", "sentiment"))
+    return posts.withColumn("day", FD.utc_day("posted_at"))
 
 
 def daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-stop word counts per UTC posting day, polar label and word."""
-    return C.count_words(_dated_polar_words(spark, tables_dir), keys=("day", "sentiment", "word"))
+    words = FD.post_words(_dated_polar_posts(spark, tables_dir), keep=("day", "sentiment"))
+    return C.count_words(words, keys=("day", "sentiment", "word"))
 
 
 def daily_sentiment_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,12 +76,16 @@ def emerging_words(spark: SparkSession, tables_dir: str, days: int = 7) -> DataF
 
     Occurrences are first reduced to one row per ``(word, day)`` holding the
     occurrence and post counts, so the per-word window sees at most one row
-    per day however hot the word is.
+    per day however hot the word is. Each post gives its distinct words a
+    second time, to count posts: grouping by post would keep nearly every
+    occurrence in a task's memory.
     """
-    words = _dated_polar_words(spark, tables_dir)
-    per_post = words.groupBy("word", "day", "tweet_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = per_post.groupBy("word", "day").agg(
-        F.sum("_n").cast("long").alias("_occ"), F.count(F.lit(1)).alias("_posts")
+    words = word_array("text")
+    uses = F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(False).alias("post")))
+    posts = F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), F.lit(True).alias("post")))
+    counted = _dated_polar_posts(spark, tables_dir).select("day", F.inline(F.concat(uses, posts)))
+    per_day = C.remove_stop_words(counted).groupBy("word", "day").agg(
+        F.count_if(~F.col("post")).alias("_occ"), F.count_if("post").alias("_posts")
     )
     first = per_day.withColumn("first_day", F.min("day").over(Window.partitionBy("word")))
     in_week = first.filter(F.col("day") <= F.date_add("first_day", days - 1))

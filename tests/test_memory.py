@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 
-from sentiflow.plans import lexicon, phrases
+from sentiflow.plans import lexicon, phrases, timeline
 from sentiflow.streaming.jobs import COUNT_LINES_SCHEMA, FEED_SCHEMA, LOOKUP_REQUESTS_SCHEMA
 
 # All rows below are made up for the tests.
@@ -32,6 +32,12 @@ def test_scores(spark, tmp_path):
     assert sorted(map(tuple, scores.collect())) == [(1, 3, 2, 75.0, "positive"), (2, 1, 0, None, None), (3, 0, 0, None, None)]
 
 
+def test_first_weeks(spark, tmp_path):
+    words = timeline.emerging_words(spark, _tables(spark, tmp_path))
+    assert not _groups_by_post_and("word", words)
+    assert sorted(map(tuple, words.collect())) == [("game", DAY.date(), 2, 2), ("good", DAY.date(), 2, 1)]
+
+
 def test_phrases(spark, tmp_path, monkeypatch):
     written, materialize = [], phrases.materialize
     monkeypatch.setattr(phrases, "materialize", lambda df, job: written.append(df) or materialize(df, job))
