@@ -18,6 +18,10 @@ Merging day ``d``: take the day's latest delivery per post, find the
 previously counted delivery of the same posts, and add the difference of
 their word counts to the previous table (a union and one aggregate on the
 key). Rows whose count falls to zero are dropped.
+
+A run over several unmerged days finds the replaced deliveries of all of them
+in one pass, so that earlier days are not searched again for each day. The
+counts are then merged and committed day by day.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -48,9 +52,13 @@ COMMITS_SCHEMA = "day date, attempt string"
 _DAY_US = 86_400_000_000
 
 
+def _day_start(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days * _DAY_US
+
+
 def day_range(day: dt.date, ts: str = "ingested_at"):
     """``ts`` within the UTC day, as a range the parquet scan can push down."""
-    start = (day - dt.date(1970, 1, 1)).days * _DAY_US
+    start = _day_start(day)
     c = F.col(ts)
     return (c >= F.timestamp_micros(F.lit(start))) & (c < F.timestamp_micros(F.lit(start + _DAY_US)))
 
@@ -100,6 +108,22 @@ class IncrementalCounts:
         polar = FD.polar_posts(posts.select("tweet_id", "sentiment", "text"))
         return C.count_words(FD.post_words(polar, keep=("sentiment",)))
 
+    def _contributions(self, deliveries: DataFrame, day: Column) -> DataFrame:
+        """Each day's latest delivery per post with the one it replaces, from an earlier day or a merged one."""
+        batch = deliveries.select(*CONTRIB_COLUMNS, day.alias("day"))
+        merged = self.deliveries_of(batch)
+        known = batch if merged is None else batch.unionByName(merged.withColumn("day", F.lit(None).cast("date")))
+        latest = F.max_by(F.struct(*CONTRIB_COLUMNS[1:]), "ingested_at").alias("_row")
+        versions = known.repartition("tweet_id").groupBy("tweet_id", "day").agg(latest)
+        replaced = F.lag("_row").over(Window.partitionBy("tweet_id").orderBy("day"))
+        return versions.withColumn("_prev", replaced).filter(F.col("day").isNotNull()).select(
+            "tweet_id", "_row.*", F.col("_prev.sentiment").alias("prev_sentiment"), F.col("_prev.text").alias("prev_text"), "day"
+        )
+
+    def _check_order(self, day: dt.date) -> None:
+        if self.commits and day < max(self.commits):
+            raise ValueError(f"{day} comes before the last merged day, {max(self.commits)}")
+
     def merge(self, day: dt.date, deliveries: DataFrame) -> bool:
         """Merge one day's deliveries; returns False when already merged.
 
@@ -109,20 +133,29 @@ class IncrementalCounts:
         """
         if day in self.commits:
             return False
-        if self.commits and day < max(self.commits):
-            raise ValueError(f"{day} comes before the last merged day, {max(self.commits)}")
+        self._check_order(day)
         attempt = uuid.uuid4().hex
-        batch = FD.current_posts(deliveries.select(*CONTRIB_COLUMNS))
-        previous = self.deliveries_of(batch)
-        if previous is None:
-            previous = self.spark.createDataFrame([], CONTRIB_SCHEMA)
-        replaced = previous.select(
-            F.col("tweet_id").alias("_id"), F.col("sentiment").alias("prev_sentiment"), F.col("text").alias("prev_text")
-        )
-        contrib = batch.join(replaced, F.col("tweet_id") == F.col("_id"), "left").drop("_id")
-        contrib_path = self._path("contrib", day, attempt)
-        contrib.write.parquet(contrib_path)
+        self._contributions(deliveries, F.lit(day)).drop("day").write.parquet(self._path("contrib", day, attempt))
+        self._merge_counts(day, attempt)
+        return True
 
+    def merge_all(self, feed: DataFrame) -> None:
+        """Merge every day of ``feed`` that is not merged yet, in order."""
+        days = [day for day in ingest_days(feed) if day not in self.commits]
+        if not days:
+            return
+        self._check_order(days[0])
+        attempt = uuid.uuid4().hex
+        pending = feed.filter(F.col("ingested_at") >= F.timestamp_micros(F.lit(_day_start(days[0]))))
+        contrib = self._contributions(pending, FD.utc_day("ingested_at")).withColumn("attempt", F.lit(attempt))
+        # The layout of _path, with as many files for a day as its size needs.
+        contrib.hint("rebalance", "day").write.partitionBy("day", "attempt").mode("append").parquet(os.path.join(self.state_dir, "contrib"))
+        for day in days:
+            self._merge_counts(day, attempt)
+
+    def _merge_counts(self, day: dt.date, attempt: str) -> None:
+        """Add the count changes of the day's written contributions, then commit the day."""
+        contrib_path = self._path("contrib", day, attempt)
         today = self.spark.read.schema(CONTRIB_SCHEMA).parquet(contrib_path)
         removed = today.filter(F.col("prev_text").isNotNull() | F.col("prev_sentiment").isNotNull()).select(
             "tweet_id", F.col("prev_sentiment").alias("sentiment"), F.col("prev_text").alias("text")
@@ -141,7 +174,6 @@ class IncrementalCounts:
         commit = self.spark.createDataFrame([(day, attempt)], COMMITS_SCHEMA)
         commit.write.mode("append").parquet(os.path.join(self.state_dir, "commits"))
         self.commits[day] = attempt
-        return True
 
 
 def ingest_days(feed: DataFrame) -> list[dt.date]:
@@ -157,9 +189,7 @@ def incremental_count_merge(spark: SparkSession, tables_dir: str, output_dir: st
     day. Returns the final table ``sentiment, word, word_count``.
     """
     state = IncrementalCounts(spark, output_dir or fresh_output_dir(spark, "incremental_count_merge"))
-    feed = read_table(spark, tables_dir, TWEET_FEED)
-    for day in ingest_days(feed):
-        state.merge(day, feed.filter(day_range(day)))
+    state.merge_all(read_table(spark, tables_dir, TWEET_FEED))
     return state.counts()
 
 

@@ -67,3 +67,18 @@ def test_day_out_of_order_is_refused(spark, tmp_out):
     with pytest.raises(ValueError):
         state.merge(days[1], feed.filter(day_range(days[1])))
     assert state.merged_days() == [days[0], days[2]]
+
+
+def test_backlog_is_merged_in_one_pass_over_earlier_days(spark, tmp_out, monkeypatch):
+    feed = _feed(spark)
+    days = ingest_days(feed)
+    IncrementalCounts(spark, tmp_out).merge(days[0], feed.filter(day_range(days[0])))
+    searches, search = [], IncrementalCounts.deliveries_of
+    monkeypatch.setattr(IncrementalCounts, "deliveries_of", lambda self, posts: searches.append(1) or search(self, posts))
+    state = IncrementalCounts(spark, tmp_out)
+    state.merge_all(feed)
+    assert state.merged_days() == days and len(searches) == 1
+    assert _final(state.counts().collect()) == EXPECTED
+    IncrementalCounts(spark, tmp_out).merge_all(feed)
+    assert len(searches) == 1
+    assert _final(IncrementalCounts(spark, tmp_out).counts().collect()) == EXPECTED
