@@ -79,7 +79,15 @@ class UpsertTable:
             path = self.tables.path("updates", batch_id, attempt)
             updates.select(*[c.split()[0] for c in self.schema.split(",")]).write.parquet(path)
             rows = self.tables.spark.read.schema(self.schema).parquet(path)
-            merged = self.read().join(rows.select(*self.keys), list(self.keys), "left_anti").unionByName(rows if self.keep is None else rows.filter(self.keep))
-            merged.write.parquet(self.tables.path("table", batch_id, attempt))
+            self.merged(rows).write.parquet(self.tables.path("table", batch_id, attempt))
 
         self.tables.run(batch_id, write)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The table after ``rows`` replaced those with the same key.
+
+        The keys are joined by sorting, as a broadcast would collect those of
+        each batch in Spark's driver.
+        """
+        keys = rows.select(*self.keys).hint("merge")
+        return self.read().join(keys, list(self.keys), "left_anti").unionByName(rows if self.keep is None else rows.filter(self.keep))

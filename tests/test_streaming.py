@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from sentiflow.streaming import jobs
+from sentiflow.streaming.tables import UpsertTable
 
 # All rows below are made up for the tests.
 FEED = jobs.FEED_SCHEMA
@@ -105,3 +106,11 @@ def test_alert_is_raised_once_while_the_run_goes_on(spark, tmp_out):
     _arrive(spark, src, 2, hour("a", 8, 3, 0) + hour("c", 9, 0, 1) + hour("c", 10, 0, 1) + hour("c", 11, 0, 1) + hour("d", 20, 1, 0), FEED)
     assert alerts() == [*raised, ("c", 9, 3, 3)]
     assert alerts() == [*raised, ("c", 9, 3, 3)]
+
+
+def test_merge_sends_no_keys_to_the_driver(spark, tmp_out):
+    table = UpsertTable(spark, tmp_out, ("word",), "word string, n bigint")
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 1)], table.schema), 0)
+    merged = table.merged(spark.createDataFrame([("b", 2), ("c", 2)], table.schema))
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 1), ("b", 2), ("c", 2)]
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
