@@ -1,12 +1,15 @@
 """Learned text classifiers on made-up texts, measured on rows they did not learn from."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sentiflow.llm.language_id import fit_languages, language
 from sentiflow.llm.quality import fails_rules, fit_quality, good_quality, text_counts
-from sentiflow.llm.toxicity import fit_toxicity, toxicity
+from sentiflow.llm.toxicity import fit_texts, fit_toxicity, toxicity
 
 
 def sentence(rng, letters, n):
@@ -92,3 +95,13 @@ def test_language_on_held_out_rows(spark):
     odd = spark.createDataFrame([(None,), ("",), ("12 34 !?",), ("abc",)], "text string")
     assert [r.lang for r in odd.select(language(odd, model).alias("x")).select(F.col("x.lang")).collect()][:3] == ["und"] * 3
     assert odd.select(language(odd, fit_languages(df.where("false"))).alias("x")).select("x.lang").distinct().collect()[0].lang == "und"
+
+
+def test_toxicity_fit_takes_little_memory():
+    rng = random.Random(5)
+    texts = pa.array([sentence(rng, "abcdefgh", 400) for _ in range(400)], pa.large_string())
+    tracemalloc.start()
+    fit_texts(texts, np.arange(400) % 4 == 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
