@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from sentiflow.llm.line_dedup import drop_repeated_lines
 
 
@@ -65,3 +67,16 @@ def test_odd_rows(spark, documents):
     got = sorted(((r.doc_id, r.text, r.lines_removed, r.doc) for r in df.collect()), key=str)
     assert got == sorted([(1, rows[0][1], 0, 8), (1, rows[0][1], 0, 8), (None, rows[0][1], 0, 8), (2, "and more", 1, 8), (3, None, 0, 8)], key=str)
     assert drop_repeated_lines(documents([])).count() == 0
+
+
+def test_unchanged_documents_are_not_shuffled(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.range(0, 400, 1, 4).selectExpr("id as doc_id", "if(id % 40 = 0, 'the same line', concat('line ', id)) as text")
+        rows = drop_repeated_lines(docs).select("doc_id", "lines_removed", F.spark_partition_id().alias("place")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in rows) == list(range(400)) and {r.doc_id for r in rows if r.lines_removed} == set(range(40, 400, 40))
+    places = {(r.doc_id // 100, r.place) for r in rows if not r.lines_removed}
+    assert len(places) == len({place for _, place in places}) == 4
